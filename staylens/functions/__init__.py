@@ -16,6 +16,7 @@ from staylens.functions.expressions import (
     parse_timestamp,
     percent,
     round_half_away,
+    row_digest,
     surrogate_key,
 )
 
@@ -35,5 +36,6 @@ __all__ = [
     "parse_timestamp",
     "percent",
     "round_half_away",
+    "row_digest",
     "surrogate_key",
 ]

@@ -63,6 +63,15 @@ def surrogate_key(*cols: Column | str, sep: str = "|") -> Column:
     return F.md5(F.concat_ws(sep, *parts))
 
 
+def row_digest(*cols: Column | str) -> Column:
+    """SHA-256 hex of the values as one JSON record; NULL and empty text differ.
+
+    A compact stand-in for a whole row when rows are compared across jobs or
+    batches: 64 characters instead of the row's text.
+    """
+    return F.sha2(F.to_json(F.struct(*[_col(c) for c in cols])), 256)
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Strip :data:`SPACES` from both ends; empty text becomes NULL."""
     return F.nullif(F.btrim(_col(c).cast("string"), F.lit(SPACES)), F.lit(""))

@@ -7,16 +7,24 @@ fact table (building it once if it is missing) and return a small result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staylens.operators import filters, quality, reports
+from staylens.operators import filters, quality, reports, sentiment_model, statistics, summaries
+from staylens.operators.cleaning import clean_reviews as _clean_reviews
+from staylens.operators.cleaning import new_review_rows
 from staylens.operators.metrics import (
     full_moon_comparison_by_room_type as _moon_by_room_type,
     kpi_cube as _kpi_cube,
     listing_metrics as _listing_metrics,
 )
+from staylens.plans.dashboard import dashboard_refresh as _dashboard_refresh
 from staylens.plans.warehouse import Warehouse
 from staylens.sources import raw
+from staylens.sources.store import TableStore
+from staylens.streaming import reviews as streams
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -251,3 +259,134 @@ def invalid_sentiments(spark: SparkSession, root: str) -> DataFrame:
 def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return quality.check_relationship(wh.table("stg_reviews"), "listing_id", wh.table("stg_listings"), "listing_id")
+
+
+# -- approximate and statistical summaries ------------------------------------------------
+
+
+def approx_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.approx_kpis(_wh(spark, root).fact())
+
+
+def price_quantiles_by_room_type(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.price_quantiles_by_room_type(_wh(spark, root).table("stg_listings"))
+
+
+def approx_top_hosts(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.approx_top_hosts(_wh(spark, root).fact())
+
+
+def full_moon_significance(spark: SparkSession, root: str) -> DataFrame:
+    return statistics.full_moon_significance(_wh(spark, root).fact())
+
+
+def full_moon_bootstrap(spark: SparkSession, root: str) -> DataFrame:
+    return statistics.full_moon_bootstrap(_wh(spark, root).fact())
+
+
+# -- sentiment model -------------------------------------------------------------------------
+
+
+def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out predictions of a model trained on the other labelled reviews; the model is stored."""
+    wh = _wh(spark, root)
+    return sentiment_model.held_out_predictions(wh.table("stg_reviews"), wh.fresh_area("models", "sentiment"))
+
+
+def impute_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted labels for reviews whose label is missing or invalid; the model is stored."""
+    wh = _wh(spark, root)
+    return sentiment_model.impute_sentiment(wh.table("stg_reviews"), wh.fresh_area("models", "sentiment-all"))
+
+
+# -- readers and the dashboard -----------------------------------------------------------------
+
+
+def open_gold_table(spark: SparkSession, root: str, name: str = "gold_full_moon_impact") -> DataFrame:
+    """Build the full-moon gold table, then open it read-only by name."""
+    full_moon_impact(spark, root)
+    return _wh(spark, root).store.read(name)
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Options, the KPI row and six reports for the opening filter state."""
+    return _dashboard_refresh(_wh(spark, root).fact())
+
+
+# -- incremental loads ---------------------------------------------------------------------------
+
+# Raw reviews collected before this instant form the first load.
+FIRST_LOAD_END = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def merge_reviews(store: TableStore, name: str, batch_raw: DataFrame) -> DataFrame:
+    """Merge a raw review batch into a stored silver reviews table; returns the stored rows.
+
+    Only cleaned rows the table does not hold yet are appended, so a merge
+    run twice adds nothing the second time.
+    """
+    store.append(new_review_rows(store.read(name), batch_raw), name)
+    return store.read(name)
+
+
+def merge_new_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Store silver reviews of the first load, then merge everything collected later, twice."""
+    wh = _wh(spark, root)
+    store = TableStore(spark, wh.fresh_area("incremental"))
+    collected = wh.raw("reviews")
+    first = collected.where(F.col("scraped_at") < F.lit(FIRST_LOAD_END))
+    later = collected.where(F.col("scraped_at") >= F.lit(FIRST_LOAD_END))
+    store.publish(_clean_reviews(first), "stg_reviews")
+    merge_reviews(store, "stg_reviews", later)
+    return merge_reviews(store, "stg_reviews", later)
+
+
+# -- streams -----------------------------------------------------------------------------------------
+
+
+def _stream_inputs(spark: SparkSession, root: str):
+    wh = _wh(spark, root)
+    source = raw.source_path(root, "reviews")
+    return wh, streams.review_stream(spark, source)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_review_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Consume the raw review stream into the stored fact table; returns the stored rows."""
+    wh, stream = _stream_inputs(spark, root)
+    where = streams.StreamLocation(wh.area("streams"), "review_fact")
+    fact = streams.review_fact_stream(
+        stream, wh.table("stg_listings"), wh.table("stg_hosts"), wh.table("stg_full_moon_dates")
+    )
+    _run(streams.start_append(fact, where))
+    return streams.read_appended(spark, where)
+
+
+def stream_full_moon_impact(spark: SparkSession, root: str) -> DataFrame:
+    wh, stream = _stream_inputs(spark, root)
+    where = streams.StreamLocation(wh.area("streams"), "full_moon_impact")
+    counts = streams.full_moon_counts_stream(stream, wh.table("stg_full_moon_dates"))
+    _run(streams.start_changelog(spark, counts, where))
+    return streams.full_moon_impact_table(streams.read_changelog(spark, where, ("is_full_moon",)))
+
+
+def stream_monthly_reviews(spark: SparkSession, root: str) -> DataFrame:
+    wh, stream = _stream_inputs(spark, root)
+    where = streams.StreamLocation(wh.area("streams"), "monthly_reviews")
+    counts = streams.monthly_counts_stream(
+        stream, wh.table("stg_listings"), wh.table("stg_hosts"), wh.table("stg_full_moon_dates")
+    )
+    _run(streams.start_changelog(spark, counts, where))
+    return streams.read_changelog(spark, where, ("month",))
+
+
+def stream_listing_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    wh, stream = _stream_inputs(spark, root)
+    where = streams.StreamLocation(wh.area("streams"), "listing_sentiment")
+    _run(streams.start_changelog(spark, streams.listing_sentiment_stream(stream), where))
+    return streams.listing_sentiment_table(streams.read_changelog(spark, where, ("listing_id",)))

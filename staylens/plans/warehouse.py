@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import hashlib
 import pathlib
+import time
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -123,6 +125,14 @@ class Warehouse:
         where = self.location or default_location(self.spark, self.source_root)
         self.store = TableStore(self.spark, where)
 
+    def area(self, *parts: str) -> str:
+        """A folder inside the store for models, stream checkpoints and outputs."""
+        return "/".join([self.store.root.rstrip("/"), "_areas", *parts])
+
+    def fresh_area(self, *parts: str) -> str:
+        """A new, never used folder inside :meth:`area`, for one run's output."""
+        return self.area(*parts, f"run-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}")
+
     def raw(self, name: str) -> DataFrame:
         """A raw input table read with its declared schema."""
         return read_source(self.spark, self.source_root, name, self.fmt)
