@@ -1,0 +1,92 @@
+"""Every job with a DuckDB statement returns exactly the statement's rows.
+
+Run over the smallest scale and over the odd tables (nulls, repeated rows,
+repeated keys, orphan ids, invalid labels).
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from staylens.operators import cleaning, enrichment, filters, metrics, quality, reports
+from staylens.plans import jobs
+
+from .support import assert_same_rows, duck
+
+DEFAULT = filters.DEFAULT_WHERE_SQL
+
+CASES = {
+    "clean_calendar": (jobs.clean_calendar, cleaning.CLEAN_CALENDAR_SQL),
+    "clean_listings": (jobs.clean_listings, cleaning.CLEAN_LISTINGS_SQL),
+    "clean_hosts": (jobs.clean_hosts, cleaning.CLEAN_HOSTS_SQL),
+    "clean_reviews": (jobs.clean_reviews, cleaning.CLEAN_REVIEWS_SQL),
+    "flag_full_moon_reviews": (jobs.flag_full_moon_reviews, enrichment.FLAG_FULL_MOON_REVIEWS_SQL),
+    "listing_catalog": (jobs.listing_catalog, cleaning.LISTING_CATALOG_SQL),
+    "host_portfolio": (jobs.host_portfolio, metrics.HOST_PORTFOLIO_SQL),
+    "listing_sentiment": (jobs.listing_sentiment, metrics.LISTING_SENTIMENT_SQL),
+    "full_moon_impact": (jobs.full_moon_impact, metrics.FULL_MOON_IMPACT_SQL),
+    "build_review_fact": (jobs.build_review_fact, enrichment.BUILD_REVIEW_FACT_SQL),
+    "room_type_options": (jobs.room_type_options, reports.report_sql(reports.ROOM_TYPE_OPTIONS_REPORT)),
+    "host_options": (jobs.host_options, reports.report_sql(reports.HOST_OPTIONS_REPORT)),
+    "filter_bounds": (jobs.filter_bounds, reports.report_sql(reports.FILTER_BOUNDS_REPORT)),
+    "default_filter": (jobs.default_filter, filters.DEFAULT_FILTER_SQL),
+    "kpis": (jobs.kpis, reports.report_sql(reports.KPIS_REPORT, DEFAULT)),
+    "price_by_room_type": (jobs.price_by_room_type, reports.report_sql(reports.PRICE_BY_ROOM_TYPE_REPORT, DEFAULT)),
+    "top_listings": (jobs.top_listings, reports.report_sql(reports.TOP_LISTINGS_REPORT, DEFAULT)),
+    "top_hosts": (jobs.top_hosts, reports.report_sql(reports.TOP_HOSTS_REPORT, DEFAULT)),
+    "monthly_reviews": (jobs.monthly_reviews, reports.report_sql(reports.MONTHLY_REVIEWS_REPORT, DEFAULT)),
+    "sentiment_distribution": (
+        jobs.sentiment_distribution,
+        reports.report_sql(reports.SENTIMENT_DISTRIBUTION_REPORT, DEFAULT),
+    ),
+    "full_moon_comparison": (
+        jobs.full_moon_comparison,
+        reports.report_sql(reports.FULL_MOON_COMPARISON_REPORT, DEFAULT),
+    ),
+    "filter_price": (jobs.filter_price, filters.FILTER_PRICE_SQL),
+    "filter_room_types": (jobs.filter_room_types, filters.FILTER_ROOM_TYPES_SQL),
+    "filter_superhost": (jobs.filter_superhost, filters.FILTER_SUPERHOST_SQL),
+    "filter_full_moon": (jobs.filter_full_moon, filters.FILTER_FULL_MOON_SQL),
+    "filter_hosts": (jobs.filter_hosts, filters.FILTER_HOSTS_SQL),
+    "filter_period": (jobs.filter_period, filters.FILTER_PERIOD_SQL),
+    "apply_filter": (jobs.apply_filter, filters.APPLY_FILTER_SQL),
+    "read_raw_listings": (jobs.read_raw_listings, "SELECT * FROM listings"),
+    "read_raw_hosts": (jobs.read_raw_hosts, "SELECT * FROM hosts"),
+    "read_raw_reviews": (jobs.read_raw_reviews, "SELECT * FROM reviews"),
+    "read_raw_calendar": (jobs.read_raw_calendar, "SELECT * FROM full_moon_dates"),
+    "quality_report": (jobs.quality_report, quality.QUALITY_REPORT_SQL),
+    "duplicate_listing_ids": (jobs.duplicate_listing_ids, quality.DUPLICATE_LISTING_IDS_SQL),
+    "duplicate_host_ids": (jobs.duplicate_host_ids, quality.DUPLICATE_HOST_IDS_SQL),
+    "duplicate_review_ids": (jobs.duplicate_review_ids, quality.DUPLICATE_REVIEW_IDS_SQL),
+    "duplicate_calendar_dates": (jobs.duplicate_calendar_dates, quality.DUPLICATE_CALENDAR_DATES_SQL),
+    "listings_missing_price": (jobs.listings_missing_price, quality.LISTINGS_MISSING_PRICE_SQL),
+    "invalid_room_types": (jobs.invalid_room_types, quality.INVALID_ROOM_TYPES_SQL),
+    "invalid_sentiments": (jobs.invalid_sentiments, quality.INVALID_SENTIMENTS_SQL),
+    "orphan_reviews": (jobs.orphan_reviews, quality.ORPHAN_REVIEWS_SQL),
+    "reject_raw_reviews": (jobs.reject_raw_reviews, cleaning.REJECT_RAW_REVIEWS_SQL),
+    "listing_metrics": (jobs.listing_metrics, metrics.LISTING_METRICS_SQL),
+    "review_trends": (jobs.review_trends, metrics.REVIEW_TRENDS_SQL),
+    "kpis_unfiltered": (jobs.kpis_unfiltered, reports.report_sql(reports.KPIS_REPORT)),
+    "narrow_filter_kpis": (jobs.narrow_filter_kpis, reports.report_sql(reports.KPIS_REPORT, filters.NARROW_WHERE_SQL)),
+    "kpi_cube": (jobs.kpi_cube, metrics.KPI_CUBE_SQL),
+    "full_moon_comparison_by_room_type": (
+        jobs.full_moon_comparison_by_room_type,
+        metrics.FULL_MOON_COMPARISON_BY_ROOM_TYPE_SQL,
+    ),
+    "latest_listings": (jobs.latest_listings, cleaning.LATEST_LISTINGS_SQL),
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request, data_root):
+    import os
+
+    root = os.path.join(data_root, request.param)
+    return root, duck(root)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, tables, name):
+    root, con = tables
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, root), con, sql)
