@@ -2,13 +2,17 @@
 
 Stored tables, streaming checkpoints and models go to a folder every executor
 can reach: ``spark.staylens.warehouse.dir`` when set, otherwise a folder
-inside the session's ``spark.checkpoint.dir``. There is no fallback to a
-machine-local temporary folder: on a cluster that would lose data with the
-executor that wrote it.
+inside the session's ``spark.checkpoint.dir``. On a cluster there is no
+fallback to a machine-local temporary folder: that would lose data with the
+executor that wrote it. Only a ``local[...]`` session, where driver and
+executors share one machine, gets a fresh folder of its own when nothing is
+configured.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.staylens.warehouse.dir"
@@ -39,10 +43,18 @@ def build_session(master: str | None = None, app_name: str = "staylens", **conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error if none is configured."""
+    """The cluster's shared checkpoint folder.
+
+    Read from the session. A local-mode session with none configured gets a
+    new folder, set as its checkpoint folder; any other session must name one.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="staylens-")
+        spark.sparkContext.setCheckpointDir(value)
+        value = spark.sparkContext.getCheckpointDir() or value
     if not value:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir (or "
