@@ -11,8 +11,12 @@ reviews) into several tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from staylens.functions.expressions import indicator
 from staylens.operators.cleaning import REVIEW_COLUMNS, SILVER_CTES_SQL
@@ -21,6 +25,8 @@ from staylens.operators.cleaning import REVIEW_COLUMNS, SILVER_CTES_SQL
 CALENDAR_BROADCAST_ROWS = 20_000
 # Largest listing or host dimension shipped to every task.
 DIMENSION_BROADCAST_ROWS = 2_000_000
+# Largest estimated size of any broadcast side, in bytes.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 FACT_COLUMNS = (
     *REVIEW_COLUMNS,
@@ -35,14 +41,26 @@ FACT_COLUMNS = (
 )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The count stops after ``max_rows + 1`` rows, so the check costs at most
-    that much. A larger side is returned unmarked and joined by shuffle.
+    One aggregation over at most ``max_rows + 1`` rows counts them and adds
+    up their size: the UTF-8 length of each string and eight bytes for any
+    other value. A side over either bound is returned unmarked and joined by
+    shuffle.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        if isinstance(f.dataType, StringType)
+        else F.lit(8)
+        for f in df.schema.fields
+    ]
+    row_bytes = reduce(add, sizes, F.lit(0)).cast("long")
+    measured = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
+    ).first()
+    small = measured["n"] <= max_rows and measured["bytes"] <= max_bytes
+    return F.broadcast(df) if small else df
 
 
 def flag_calendar_days(reviews: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 from staylens.operators import cleaning, enrichment
@@ -113,3 +115,25 @@ def test_fact_keeps_reviews_without_listing_and_multiplies_repeated_keys(spark):
     assert sum(r.listing_id == 1 for r in rows) == 4
     orphan = [r for r in rows if r.listing_id == 99]
     assert len(orphan) == 1 and orphan[0].host_name is None and orphan[0].is_positive == 0
+
+
+def _hinted(df) -> bool:
+    """Whether the plan of ``df`` carries a broadcast hint, read from ``explain``."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="extended")
+    return "strategy=broadcast" in buf.getvalue()
+
+
+def test_broadcast_only_under_both_the_row_and_the_byte_bound(spark):
+    side = spark.createDataFrame([(i, "x" * 100) for i in range(10)], "k long, name string")
+    assert _hinted(enrichment.broadcast_if_small(side, max_rows=10))
+    # Eleven rows are one too many.
+    assert not _hinted(enrichment.broadcast_if_small(side, max_rows=9))
+    # Ten rows of eight bytes plus one hundred: 1080 bytes.
+    assert _hinted(enrichment.broadcast_if_small(side, max_rows=10, max_bytes=1080))
+    assert not _hinted(enrichment.broadcast_if_small(side, max_rows=10, max_bytes=1079))
+    # Nulls count zero bytes; an empty side is always small.
+    with_nulls = spark.createDataFrame([(1, None)], "k long, name string")
+    assert _hinted(enrichment.broadcast_if_small(with_nulls, max_rows=1, max_bytes=8))
+    assert _hinted(enrichment.broadcast_if_small(side.limit(0), max_rows=0, max_bytes=0))
