@@ -44,12 +44,23 @@ RAW_PREFIX = "raw."
 
 @dataclass(frozen=True)
 class Model:
-    """A stored table: its inputs (model names or ``raw.<table>``) and builder."""
+    """A stored table: its inputs (model names or ``raw.<table>``) and builder.
+
+    ``sort_within`` orders the rows inside each written file, so that Parquet
+    row-group statistics on those columns are narrow and range filters on
+    them skip most row groups. It sorts each task's rows locally; there is no
+    extra shuffle.
+    """
 
     name: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
     partition_by: tuple[str, ...] = ()
+    sort_within: tuple[str, ...] = ()
+
+    def output(self, *inputs: DataFrame) -> DataFrame:
+        df = self.build(*inputs)
+        return df.sortWithinPartitions(*self.sort_within) if self.sort_within else df
 
 
 # Every stored table, in an order where each model follows its inputs.
@@ -67,6 +78,7 @@ MODELS: tuple[Model, ...] = (
         "gold_reviews_enriched",
         ("stg_reviews_full_moon", "stg_listings", "stg_hosts"),
         enrich_reviews,
+        sort_within=("review_date",),
     ),
     Model("gold_review_trends", ("gold_reviews_enriched",), review_trends),
     Model("stg_listings_current", ("stg_listings",), latest_listings),
@@ -145,7 +157,7 @@ class Warehouse:
     def build(self, name: str) -> DataFrame:
         """Rebuild one model from its inputs and replace the stored table."""
         model = MODEL_BY_NAME[name]
-        df = model.build(*[self._input(ref) for ref in model.inputs])
+        df = model.output(*[self._input(ref) for ref in model.inputs])
         return self.store.publish(df, name, model.partition_by)
 
     def table(self, name: str) -> DataFrame:
@@ -170,7 +182,7 @@ class Warehouse:
         for name in order:
             model = MODEL_BY_NAME[name]
             inputs = [built[r] if r in built else self._input(r) for r in model.inputs]
-            built[name] = self.store.publish(model.build(*inputs), name, model.partition_by)
+            built[name] = self.store.publish(model.output(*inputs), name, model.partition_by)
         counts = [
             built[n].agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(n).alias("table_name"), F.col("row_count")
