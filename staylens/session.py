@@ -23,6 +23,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Partition sizes. Scans split files into 256 MiB tasks; shuffles start
+    # wide and adaptive execution merges them to about 256 MiB each, so a
+    # 100 TB fact table gets ~400,000 scan tasks and the small reports a few.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4096",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Deduplication and aggregation state kept off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
