@@ -1,12 +1,13 @@
 """Joins: the full-moon flag on each review and the review fact table.
 
 Join strategy. The calendar holds one row per full-moon day, so it is
-broadcast once its row count has been checked against a bound. Listings and
-hosts grow with the data: they are broadcast only when a counted bound says
-they are small; otherwise the join stays a shuffle join and adaptive query
-execution either turns it into a broadcast from measured sizes or splits the
-partitions of hot listings (one listing may hold a large share of all
-reviews) into several tasks.
+broadcast once its size has been checked against a bound. Listings and hosts
+grow with the data: they are broadcast only when a counted row and byte bound
+says they are small. Otherwise the review join is a shuffle join on
+listing_id, and since one listing may hold a large share of all reviews, the
+listings above a set share are found first (a count per listing, combined
+map-side) and their reviews are salted over several partitions, with their
+few dimension rows repeated once per salt.
 """
 
 from __future__ import annotations
@@ -27,6 +28,12 @@ CALENDAR_BROADCAST_ROWS = 20_000
 DIMENSION_BROADCAST_ROWS = 2_000_000
 # Largest estimated size of any broadcast side, in bytes.
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# A listing is hot when it holds more than this share of the reviews (so at
+# most 10,000 listings are hot) and more than this many rows.
+HOT_KEY_SHARE = 1e-4
+HOT_KEY_MIN_ROWS = 1_000_000
+# Shuffle partitions the reviews of one hot listing are spread over.
+SALT_BUCKETS = 64
 
 FACT_COLUMNS = (
     *REVIEW_COLUMNS,
@@ -41,13 +48,12 @@ FACT_COLUMNS = (
 )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
     One aggregation over at most ``max_rows + 1`` rows counts them and adds
     up their size: the UTF-8 length of each string and eight bytes for any
-    other value. A side over either bound is returned unmarked and joined by
-    shuffle.
+    other value.
     """
     sizes = [
         F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
@@ -59,8 +65,63 @@ def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_
     measured = df.limit(max_rows + 1).agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
     ).first()
-    small = measured["n"] <= max_rows and measured["bytes"] <= max_bytes
-    return F.broadcast(df) if small else df
+    return measured["n"] <= max_rows and measured["bytes"] <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when :func:`fits_broadcast`, else unmarked (a shuffle join)."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Values of ``key`` held by more than ``share`` of the rows and more than ``min_rows`` rows.
+
+    At most ``1 / share`` values can pass, so the result is small by
+    construction. The per-key count is combined inside each task before
+    its shuffle, and only the key column is read.
+    """
+    total = df.count()
+    threshold = max(total * share, min_rows)
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > F.lit(threshold)).select(key)
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    hot: DataFrame,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """``left`` left-joined to ``right`` on one key, with hot keys split over ``buckets`` tasks.
+
+    Left rows of a hot key get a salt from a hash of the whole row, so a
+    retried task salts every row the same way; other rows get salt 0. Right
+    rows of a hot key are repeated once per salt value, the others kept once
+    with salt 0. Joining on key and salt then gives exactly the rows of the
+    plain join, while the rows of one hot key are spread over ``buckets``
+    shuffle partitions instead of one. ``hot`` must be small (see
+    :func:`hot_keys`); it is broadcast.
+    """
+    marks = F.broadcast(hot.select(F.col(hot.columns[0]).alias("_hot_key")).withColumn("_hot", F.lit(True)))
+    lm = left.join(marks, left[left_key] == marks["_hot_key"], "left")
+    lm = lm.select(
+        *[lm[c] for c in left.columns],
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[left[c] for c in left.columns]), F.lit(buckets)))
+        .otherwise(F.lit(0))
+        .cast("int")
+        .alias("_salt"),
+    )
+    rm = right.join(marks, right[right_key] == marks["_hot_key"], "left")
+    rm = rm.select(
+        *[rm[c] for c in right.columns],
+        F.explode(
+            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+        ).alias("_rsalt"),
+    )
+    joined = lm.join(rm, (lm[left_key] == rm[right_key]) & (lm["_salt"] == rm["_rsalt"]), "left")
+    return joined.drop("_salt", "_rsalt")
 
 
 def flag_calendar_days(reviews: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -99,17 +160,30 @@ def enrich_reviews(
     listings: DataFrame,
     hosts: DataFrame,
     broadcast_rows: int = DIMENSION_BROADCAST_ROWS,
+    hot_share: float = HOT_KEY_SHARE,
+    hot_min_rows: int = HOT_KEY_MIN_ROWS,
 ) -> DataFrame:
     """The review fact table: flagged reviews with listing and host columns.
 
+    A dimension too large to broadcast is joined by shuffle; in a batch job
+    the reviews of hot listings are spread over several tasks
+    (:func:`salted_left_join`).
+
     Left joins, so a review without a listing (or a listing without a host)
     is kept once with NULLs; repeated listing or host ids multiply rows.
     ``is_positive`` is 1 when the sentiment is exactly ``positive``, else 0.
     """
     dim = listing_dimension(listings, hosts, broadcast_rows)
     dim = dim.withColumnRenamed("listing_id", "_listing_id")
-    dim = broadcast_if_small(dim, broadcast_rows)
-    joined = flagged.join(dim, flagged["listing_id"] == dim["_listing_id"], "left")
+    if fits_broadcast(dim, broadcast_rows):
+        joined = flagged.join(F.broadcast(dim), flagged["listing_id"] == dim["_listing_id"], "left")
+    elif flagged.isStreaming:
+        # Hot listings of a stream are not known in advance; each micro-batch
+        # joins by shuffle and adaptive execution splits skewed partitions.
+        joined = flagged.join(dim, flagged["listing_id"] == dim["_listing_id"], "left")
+    else:
+        hot = hot_keys(flagged, "listing_id", hot_share, hot_min_rows)
+        joined = salted_left_join(flagged, dim, "listing_id", "_listing_id", hot)
     return joined.select(
         *[flagged[c] for c in (*REVIEW_COLUMNS, "is_full_moon")],
         "listing_name",

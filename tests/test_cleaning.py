@@ -137,3 +137,29 @@ def test_broadcast_only_under_both_the_row_and_the_byte_bound(spark):
     with_nulls = spark.createDataFrame([(1, None)], "k long, name string")
     assert _hinted(enrichment.broadcast_if_small(with_nulls, max_rows=1, max_bytes=8))
     assert _hinted(enrichment.broadcast_if_small(side.limit(0), max_rows=0, max_bytes=0))
+
+
+def test_salted_join_equals_plain_left_join(spark):
+    # Key 1 is hot (most left rows), key 2 repeats on the right, key 3 has no
+    # right row, and a NULL key never matches.
+    left_rows = [(1, f"r{i}") for i in range(40)] + [(1, "r0"), (2, "a"), (3, "b"), (None, "c")]
+    left = spark.createDataFrame(left_rows, "k long, v string")
+    right = spark.createDataFrame([(1, "one"), (2, "two"), (2, "deux"), (4, "four")], "rk long, name string")
+    hot = enrichment.hot_keys(left, "k", share=0.5, min_rows=0)
+    assert [r.k for r in hot.collect()] == [1]
+    salted = enrichment.salted_left_join(left, right, "k", "rk", hot, buckets=7)
+    plain = left.join(right, left["k"] == right["rk"], "left")
+    assert salted.columns == plain.columns
+    assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_fact_by_salted_shuffle_equals_fact_by_broadcast(spark, small_dir):
+    from staylens.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, small_dir)
+    flagged, listings, hosts = (wh.table(t) for t in ("stg_reviews_full_moon", "stg_listings", "stg_hosts"))
+    by_broadcast = enrichment.enrich_reviews(flagged, listings, hosts)
+    by_shuffle = enrichment.enrich_reviews(flagged, listings, hosts, broadcast_rows=0, hot_share=0.01, hot_min_rows=0)
+    assert by_shuffle.columns == by_broadcast.columns
+    assert by_shuffle.exceptAll(by_broadcast).count() == 0
+    assert by_broadcast.exceptAll(by_shuffle).count() == 0
