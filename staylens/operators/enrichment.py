@@ -12,28 +12,24 @@ few dimension rows repeated once per salt.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from staylens.functions.expressions import indicator
 from staylens.operators.cleaning import REVIEW_COLUMNS, SILVER_CTES_SQL
+from staylens.operators.joins import (
+    HOT_KEY_MIN_ROWS,
+    HOT_KEY_SHARE,
+    broadcast_if_small,
+    fits_broadcast,
+    hot_keys,
+    salted_join,
+)
 
 # Largest calendar broadcast without question: one row per day for 50 years.
 CALENDAR_BROADCAST_ROWS = 20_000
 # Largest listing or host dimension shipped to every task.
 DIMENSION_BROADCAST_ROWS = 2_000_000
-# Largest estimated size of any broadcast side, in bytes.
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-# A listing is hot when it holds more than this share of the reviews (so at
-# most 10,000 listings are hot) and more than this many rows.
-HOT_KEY_SHARE = 1e-4
-HOT_KEY_MIN_ROWS = 1_000_000
-# Shuffle partitions the reviews of one hot listing are spread over.
-SALT_BUCKETS = 64
 
 FACT_COLUMNS = (
     *REVIEW_COLUMNS,
@@ -48,82 +44,6 @@ FACT_COLUMNS = (
 )
 
 
-def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
-
-    One aggregation over at most ``max_rows + 1`` rows counts them and adds
-    up their size: the UTF-8 length of each string and eight bytes for any
-    other value.
-    """
-    sizes = [
-        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
-        if isinstance(f.dataType, StringType)
-        else F.lit(8)
-        for f in df.schema.fields
-    ]
-    row_bytes = reduce(add, sizes, F.lit(0)).cast("long")
-    measured = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
-    ).first()
-    return measured["n"] <= max_rows and measured["bytes"] <= max_bytes
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """``df`` marked for broadcast when :func:`fits_broadcast`, else unmarked (a shuffle join)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """Values of ``key`` held by more than ``share`` of the rows and more than ``min_rows`` rows.
-
-    At most ``1 / share`` values can pass, so the result is small by
-    construction. The per-key count is combined inside each task before
-    its shuffle, and only the key column is read.
-    """
-    total = df.count()
-    threshold = max(total * share, min_rows)
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > F.lit(threshold)).select(key)
-
-
-def salted_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    hot: DataFrame,
-    buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """``left`` left-joined to ``right`` on one key, with hot keys split over ``buckets`` tasks.
-
-    Left rows of a hot key get a salt from a hash of the whole row, so a
-    retried task salts every row the same way; other rows get salt 0. Right
-    rows of a hot key are repeated once per salt value, the others kept once
-    with salt 0. Joining on key and salt then gives exactly the rows of the
-    plain join, while the rows of one hot key are spread over ``buckets``
-    shuffle partitions instead of one. ``hot`` must be small (see
-    :func:`hot_keys`); it is broadcast.
-    """
-    marks = F.broadcast(hot.select(F.col(hot.columns[0]).alias("_hot_key")).withColumn("_hot", F.lit(True)))
-    lm = left.join(marks, left[left_key] == marks["_hot_key"], "left")
-    lm = lm.select(
-        *[lm[c] for c in left.columns],
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[left[c] for c in left.columns]), F.lit(buckets)))
-        .otherwise(F.lit(0))
-        .cast("int")
-        .alias("_salt"),
-    )
-    rm = right.join(marks, right[right_key] == marks["_hot_key"], "left")
-    rm = rm.select(
-        *[rm[c] for c in right.columns],
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-        ).alias("_rsalt"),
-    )
-    joined = lm.join(rm, (lm[left_key] == rm[right_key]) & (lm["_salt"] == rm["_rsalt"]), "left")
-    return joined.drop("_salt", "_rsalt")
-
-
 def flag_calendar_days(reviews: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each review with ``is_full_moon``: a left join of review_day to full_moon_date.
 
@@ -132,8 +52,13 @@ def flag_calendar_days(reviews: DataFrame, calendar: DataFrame) -> DataFrame:
     gives one row flagged false. The flag is never NULL.
     """
     cal = calendar.select(F.col("full_moon_date"))
-    cal = broadcast_if_small(cal, CALENDAR_BROADCAST_ROWS)
-    joined = reviews.join(cal, reviews["review_day"] == cal["full_moon_date"], "left")
+    if fits_broadcast(cal, CALENDAR_BROADCAST_ROWS):
+        joined = reviews.join(F.broadcast(cal), reviews["review_day"] == cal["full_moon_date"], "left")
+    elif reviews.isStreaming:
+        joined = reviews.join(cal, reviews["review_day"] == cal["full_moon_date"], "left")
+    else:
+        # One day may hold a large share of the reviews: salt the busy days.
+        joined = salted_join(reviews, cal, "review_day", "full_moon_date", hot_keys(reviews, "review_day"))
     return joined.select(
         *[reviews[c] for c in REVIEW_COLUMNS],
         F.col("full_moon_date").isNotNull().alias("is_full_moon"),
@@ -167,7 +92,7 @@ def enrich_reviews(
 
     A dimension too large to broadcast is joined by shuffle; in a batch job
     the reviews of hot listings are spread over several tasks
-    (:func:`salted_left_join`).
+    (:func:`~staylens.operators.joins.salted_join`).
 
     Left joins, so a review without a listing (or a listing without a host)
     is kept once with NULLs; repeated listing or host ids multiply rows.
@@ -183,7 +108,7 @@ def enrich_reviews(
         joined = flagged.join(dim, flagged["listing_id"] == dim["_listing_id"], "left")
     else:
         hot = hot_keys(flagged, "listing_id", hot_share, hot_min_rows)
-        joined = salted_left_join(flagged, dim, "listing_id", "_listing_id", hot)
+        joined = salted_join(flagged, dim, "listing_id", "_listing_id", hot)
     return joined.select(
         *[flagged[c] for c in (*REVIEW_COLUMNS, "is_full_moon")],
         "listing_name",

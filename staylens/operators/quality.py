@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.enrichment import FACT_CTES_SQL
+from staylens.operators.joins import HOT_KEY_MIN_ROWS, fits_broadcast, hot_keys, salted_join
 
 ROOM_TYPES = ("Entire home/apt", "Private room", "Shared room", "Hotel room")
 SENTIMENT_LABELS = ("positive", "negative", "neutral")
 FLAG_VALUES = (True, False)
+# Largest set of distinct parent keys broadcast to every task.
+PARENT_BROADCAST_ROWS = 10_000_000
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
@@ -40,11 +43,26 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[Any]) -> Dat
     return bad.groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-NULL ``col`` matches no parent ``key``; each child row once."""
-    keys = parent.select(F.col(key).alias("_parent_key"))
+def check_relationship(
+    child: DataFrame,
+    col: str,
+    parent: DataFrame,
+    key: str,
+    broadcast_rows: int = PARENT_BROADCAST_ROWS,
+    hot_min_rows: int = HOT_KEY_MIN_ROWS,
+) -> DataFrame:
+    """Child rows whose non-NULL ``col`` matches no parent ``key``; each child row once.
+
+    The parent keys are deduplicated (combined map-side) and broadcast when a
+    measured bound says they are small. Otherwise the anti join shuffles,
+    with the child rows of keys holding a large share of the child table
+    salted over several partitions.
+    """
+    keys = parent.where(F.col(key).isNotNull()).select(F.col(key).alias("_parent_key")).distinct()
     kept = child.where(F.col(col).isNotNull())
-    return kept.join(keys, kept[col] == keys["_parent_key"], "left_anti")
+    if fits_broadcast(keys, broadcast_rows):
+        return kept.join(F.broadcast(keys), kept[col] == keys["_parent_key"], "left_anti")
+    return salted_join(kept, keys, col, "_parent_key", hot_keys(kept, col, min_rows=hot_min_rows), how="left_anti")
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,9 @@ import datetime as dt
 import io
 from decimal import Decimal
 
-from staylens.operators import cleaning, enrichment
+from pyspark.sql import functions as F
+
+from staylens.operators import cleaning, enrichment, joins
 from staylens.sources.raw import RAW_SCHEMAS
 
 UTC = dt.timezone.utc
@@ -127,16 +129,16 @@ def _hinted(df) -> bool:
 
 def test_broadcast_only_under_both_the_row_and_the_byte_bound(spark):
     side = spark.createDataFrame([(i, "x" * 100) for i in range(10)], "k long, name string")
-    assert _hinted(enrichment.broadcast_if_small(side, max_rows=10))
+    assert _hinted(joins.broadcast_if_small(side, max_rows=10))
     # Eleven rows are one too many.
-    assert not _hinted(enrichment.broadcast_if_small(side, max_rows=9))
+    assert not _hinted(joins.broadcast_if_small(side, max_rows=9))
     # Ten rows of eight bytes plus one hundred: 1080 bytes.
-    assert _hinted(enrichment.broadcast_if_small(side, max_rows=10, max_bytes=1080))
-    assert not _hinted(enrichment.broadcast_if_small(side, max_rows=10, max_bytes=1079))
+    assert _hinted(joins.broadcast_if_small(side, max_rows=10, max_bytes=1080))
+    assert not _hinted(joins.broadcast_if_small(side, max_rows=10, max_bytes=1079))
     # Nulls count zero bytes; an empty side is always small.
     with_nulls = spark.createDataFrame([(1, None)], "k long, name string")
-    assert _hinted(enrichment.broadcast_if_small(with_nulls, max_rows=1, max_bytes=8))
-    assert _hinted(enrichment.broadcast_if_small(side.limit(0), max_rows=0, max_bytes=0))
+    assert _hinted(joins.broadcast_if_small(with_nulls, max_rows=1, max_bytes=8))
+    assert _hinted(joins.broadcast_if_small(side.limit(0), max_rows=0, max_bytes=0))
 
 
 def test_salted_join_equals_plain_left_join(spark):
@@ -145,12 +147,22 @@ def test_salted_join_equals_plain_left_join(spark):
     left_rows = [(1, f"r{i}") for i in range(40)] + [(1, "r0"), (2, "a"), (3, "b"), (None, "c")]
     left = spark.createDataFrame(left_rows, "k long, v string")
     right = spark.createDataFrame([(1, "one"), (2, "two"), (2, "deux"), (4, "four")], "rk long, name string")
-    hot = enrichment.hot_keys(left, "k", share=0.5, min_rows=0)
+    hot = joins.hot_keys(left, "k", share=0.5, min_rows=0)
     assert [r.k for r in hot.collect()] == [1]
-    salted = enrichment.salted_left_join(left, right, "k", "rk", hot, buckets=7)
+    salted = joins.salted_join(left, right, "k", "rk", hot, buckets=7)
     plain = left.join(right, left["k"] == right["rk"], "left")
     assert salted.columns == plain.columns
     assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
+    anti = joins.salted_join(left, right, "k", "rk", hot, how="left_anti", buckets=7)
+    plain_anti = left.join(right, left["k"] == right["rk"], "left_anti")
+    assert sorted(anti.collect(), key=str) == sorted(plain_anti.collect(), key=str)
+
+
+def test_hot_keys_are_bounded_by_share_and_rows(spark):
+    df = spark.createDataFrame([(k,) for k in [1] * 50 + [2] * 30 + list(range(3, 23))], "k long")
+    assert sorted(r.k for r in joins.hot_keys(df, "k", share=0.25, min_rows=0).collect()) == [1, 2]
+    assert [r.k for r in joins.hot_keys(df, "k", share=0.25, min_rows=40).collect()] == [1]
+    assert joins.hot_keys(df, "k", share=0.6, min_rows=0).count() == 0
 
 
 def test_fact_by_salted_shuffle_equals_fact_by_broadcast(spark, small_dir):
@@ -163,3 +175,19 @@ def test_fact_by_salted_shuffle_equals_fact_by_broadcast(spark, small_dir):
     assert by_shuffle.columns == by_broadcast.columns
     assert by_shuffle.exceptAll(by_broadcast).count() == 0
     assert by_broadcast.exceptAll(by_shuffle).count() == 0
+
+
+def test_orphan_check_by_salted_shuffle_equals_broadcast(spark, small_dir):
+    from staylens.operators import quality
+    from staylens.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, small_dir)
+    reviews, listings = wh.table("stg_reviews"), wh.table("stg_listings")
+    # An orphan listing id made up for the test, holding many reviews.
+    extra = reviews.limit(50).withColumn("listing_id", F.lit(-1).cast("long"))
+    child = reviews.unionByName(extra)
+    by_broadcast = quality.check_relationship(child, "listing_id", listings, "listing_id")
+    by_shuffle = quality.check_relationship(child, "listing_id", listings, "listing_id", broadcast_rows=0, hot_min_rows=0)
+    assert by_broadcast.where(F.col("listing_id") == -1).count() == 50
+    assert by_shuffle.exceptAll(by_broadcast).count() == 0
+    assert by_broadcast.exceptAll(by_shuffle).count() == 0
