@@ -17,14 +17,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.expressions import indicator
 from staylens.operators.cleaning import REVIEW_COLUMNS, SILVER_CTES_SQL
-from staylens.operators.joins import (
-    HOT_KEY_MIN_ROWS,
-    HOT_KEY_SHARE,
-    broadcast_if_small,
-    fits_broadcast,
-    hot_keys,
-    salted_join,
-)
+from staylens.operators.joins import HOT_KEY_MIN_ROWS, HOT_KEY_SHARE, sized_join
 
 # Largest calendar broadcast without question: one row per day for 50 years.
 CALENDAR_BROADCAST_ROWS = 20_000
@@ -52,20 +45,21 @@ def flag_calendar_days(reviews: DataFrame, calendar: DataFrame) -> DataFrame:
     gives one row flagged false. The flag is never NULL.
     """
     cal = calendar.select(F.col("full_moon_date"))
-    if fits_broadcast(cal, CALENDAR_BROADCAST_ROWS):
-        joined = reviews.join(F.broadcast(cal), reviews["review_day"] == cal["full_moon_date"], "left")
-    elif reviews.isStreaming:
-        joined = reviews.join(cal, reviews["review_day"] == cal["full_moon_date"], "left")
-    else:
-        # One day may hold a large share of the reviews: salt the busy days.
-        joined = salted_join(reviews, cal, "review_day", "full_moon_date", hot_keys(reviews, "review_day"))
+    # Past its bound the calendar joins by shuffle, with busy days salted.
+    joined = sized_join(reviews, cal, "review_day", "full_moon_date", "left", CALENDAR_BROADCAST_ROWS)
     return joined.select(
         *[reviews[c] for c in REVIEW_COLUMNS],
         F.col("full_moon_date").isNotNull().alias("is_full_moon"),
     )
 
 
-def listing_dimension(listings: DataFrame, hosts: DataFrame, broadcast_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+def listing_dimension(
+    listings: DataFrame,
+    hosts: DataFrame,
+    broadcast_rows: int = DIMENSION_BROADCAST_ROWS,
+    hot_share: float = HOT_KEY_SHARE,
+    hot_min_rows: int = HOT_KEY_MIN_ROWS,
+) -> DataFrame:
     """Listing columns of the fact table with their host's name and status.
 
     Every listing row meets every host row with its host_id; a listing with
@@ -75,8 +69,7 @@ def listing_dimension(listings: DataFrame, hosts: DataFrame, broadcast_rows: int
     """
     lst = listings.select("listing_id", "listing_name", "room_type", "price_usd", "host_id")
     hst = hosts.select(F.col("host_id").alias("_host_id"), "host_name", "is_superhost")
-    hst = broadcast_if_small(hst, broadcast_rows)
-    dim = lst.join(hst, lst["host_id"] == hst["_host_id"], "left")
+    dim = sized_join(lst, hst, "host_id", "_host_id", "left", broadcast_rows, hot_share, hot_min_rows)
     return dim.drop("_host_id")
 
 
@@ -90,25 +83,18 @@ def enrich_reviews(
 ) -> DataFrame:
     """The review fact table: flagged reviews with listing and host columns.
 
-    A dimension too large to broadcast is joined by shuffle; in a batch job
-    the reviews of hot listings are spread over several tasks
-    (:func:`~staylens.operators.joins.salted_join`).
+    Both joins go through :func:`~staylens.operators.joins.sized_join`: a
+    side too large to broadcast is joined by shuffle, and in a batch job the
+    rows of hot listings (or of hosts owning many listings) are spread over
+    several tasks.
 
     Left joins, so a review without a listing (or a listing without a host)
     is kept once with NULLs; repeated listing or host ids multiply rows.
     ``is_positive`` is 1 when the sentiment is exactly ``positive``, else 0.
     """
-    dim = listing_dimension(listings, hosts, broadcast_rows)
+    dim = listing_dimension(listings, hosts, broadcast_rows, hot_share, hot_min_rows)
     dim = dim.withColumnRenamed("listing_id", "_listing_id")
-    if fits_broadcast(dim, broadcast_rows):
-        joined = flagged.join(F.broadcast(dim), flagged["listing_id"] == dim["_listing_id"], "left")
-    elif flagged.isStreaming:
-        # Hot listings of a stream are not known in advance; each micro-batch
-        # joins by shuffle and adaptive execution splits skewed partitions.
-        joined = flagged.join(dim, flagged["listing_id"] == dim["_listing_id"], "left")
-    else:
-        hot = hot_keys(flagged, "listing_id", hot_share, hot_min_rows)
-        joined = salted_join(flagged, dim, "listing_id", "_listing_id", hot)
+    joined = sized_join(flagged, dim, "listing_id", "_listing_id", "left", broadcast_rows, hot_share, hot_min_rows)
     return joined.select(
         *[flagged[c] for c in (*REVIEW_COLUMNS, "is_full_moon")],
         "listing_name",

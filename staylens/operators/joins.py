@@ -104,3 +104,30 @@ def salted_join(
         raise ValueError(f"salted_join supports left and left_anti joins, not {how!r}")
     joined = lm.join(rm, (lm[left_key] == rm[right_key]) & (lm["_salt"] == rm["_rsalt"]), how)
     return joined.drop("_salt", "_rsalt")
+
+
+def sized_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str = "left",
+    broadcast_rows: int = 2_000_000,
+    hot_share: float = HOT_KEY_SHARE,
+    hot_min_rows: int = HOT_KEY_MIN_ROWS,
+) -> DataFrame:
+    """Join on one key, choosing the strategy from measured sizes.
+
+    ``right`` is broadcast when :func:`fits_broadcast` says it is small.
+    Otherwise a batch join shuffles, with the hot keys of ``left`` salted
+    (:func:`salted_join`); a streaming ``left`` cannot be counted in advance,
+    so it joins by plain shuffle and adaptive execution splits skewed
+    partitions.
+    """
+    if fits_broadcast(right, broadcast_rows):
+        small = F.broadcast(right)
+        return left.join(small, left[left_key] == small[right_key], how)
+    if left.isStreaming:
+        return left.join(right, left[left_key] == right[right_key], how)
+    hot = hot_keys(left, left_key, hot_share, hot_min_rows)
+    return salted_join(left, right, left_key, right_key, hot, how)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.enrichment import FACT_CTES_SQL
-from staylens.operators.joins import HOT_KEY_MIN_ROWS, fits_broadcast, hot_keys, salted_join
+from staylens.operators.joins import HOT_KEY_MIN_ROWS, sized_join
 
 ROOM_TYPES = ("Entire home/apt", "Private room", "Shared room", "Hotel room")
 SENTIMENT_LABELS = ("positive", "negative", "neutral")
@@ -60,9 +60,7 @@ def check_relationship(
     """
     keys = parent.where(F.col(key).isNotNull()).select(F.col(key).alias("_parent_key")).distinct()
     kept = child.where(F.col(col).isNotNull())
-    if fits_broadcast(keys, broadcast_rows):
-        return kept.join(F.broadcast(keys), kept[col] == keys["_parent_key"], "left_anti")
-    return salted_join(kept, keys, col, "_parent_key", hot_keys(kept, col, min_rows=hot_min_rows), how="left_anti")
+    return sized_join(kept, keys, col, "_parent_key", "left_anti", broadcast_rows, hot_min_rows=hot_min_rows)
 
 
 @dataclass(frozen=True)
