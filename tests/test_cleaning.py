@@ -191,3 +191,30 @@ def test_orphan_check_by_salted_shuffle_equals_broadcast(spark, small_dir):
     assert by_broadcast.where(F.col("listing_id") == -1).count() == 50
     assert by_shuffle.exceptAll(by_broadcast).count() == 0
     assert by_broadcast.exceptAll(by_shuffle).count() == 0
+
+
+def test_merge_rows_are_the_same_with_and_without_the_key_prefilter(spark, monkeypatch):
+    t = dt.datetime(2024, 2, 1, tzinfo=UTC)
+    stored = cleaning.clean_reviews(
+        raw_reviews(
+            spark,
+            [
+                (1, "2020-01-01", "Anna", "Great stay", "positive", t),
+                (2, "2020-01-02", "Ben", "Fine", "neutral", t),
+            ],
+        )
+    )
+    batch = raw_reviews(
+        spark,
+        [
+            (1, "2020-01-01", "Anna", "Great stay", "positive", t),  # already stored
+            (1, "2020-01-01", "Anna", "Great stay", "negative", t),  # same key, new label
+            (3, "2020-01-03", "Cy", "New", "positive", t),
+            (3, "2020-01-03", "Cy", "New", "positive", t),  # copy inside the batch
+        ],
+    )
+    with_prefilter = cleaning.new_review_rows(stored, batch).collect()
+    monkeypatch.setattr(cleaning, "MERGE_BROADCAST_ROWS", -1)
+    without = cleaning.new_review_rows(stored, batch).collect()
+    assert sorted(with_prefilter, key=str) == sorted(without, key=str)
+    assert sorted((r.listing_id, r.sentiment) for r in with_prefilter) == [(1, "negative"), (3, "positive")]
