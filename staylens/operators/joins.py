@@ -46,11 +46,6 @@ def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_
     return measured["n"] <= max_rows and measured["bytes"] <= max_bytes
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """``df`` marked for broadcast when :func:`fits_broadcast`, else unmarked (a shuffle join)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
-
-
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Values of ``key`` held by more than ``share`` of the rows and more than ``min_rows`` rows.
 

@@ -119,26 +119,27 @@ def test_fact_keeps_reviews_without_listing_and_multiplies_repeated_keys(spark):
     assert len(orphan) == 1 and orphan[0].host_name is None and orphan[0].is_positive == 0
 
 
-def _hinted(df) -> bool:
-    """Whether the plan of ``df`` carries a broadcast hint, read from ``explain``."""
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain(mode="extended")
-    return "strategy=broadcast" in buf.getvalue()
-
-
 def test_broadcast_only_under_both_the_row_and_the_byte_bound(spark):
     side = spark.createDataFrame([(i, "x" * 100) for i in range(10)], "k long, name string")
-    assert _hinted(joins.broadcast_if_small(side, max_rows=10))
+    assert joins.fits_broadcast(side, max_rows=10)
     # Eleven rows are one too many.
-    assert not _hinted(joins.broadcast_if_small(side, max_rows=9))
+    assert not joins.fits_broadcast(side, max_rows=9)
     # Ten rows of eight bytes plus one hundred: 1080 bytes.
-    assert _hinted(joins.broadcast_if_small(side, max_rows=10, max_bytes=1080))
-    assert not _hinted(joins.broadcast_if_small(side, max_rows=10, max_bytes=1079))
+    assert joins.fits_broadcast(side, max_rows=10, max_bytes=1080)
+    assert not joins.fits_broadcast(side, max_rows=10, max_bytes=1079)
     # Nulls count zero bytes; an empty side is always small.
     with_nulls = spark.createDataFrame([(1, None)], "k long, name string")
-    assert _hinted(joins.broadcast_if_small(with_nulls, max_rows=1, max_bytes=8))
-    assert _hinted(joins.broadcast_if_small(side.limit(0), max_rows=0, max_bytes=0))
+    assert joins.fits_broadcast(with_nulls, max_rows=1, max_bytes=8)
+    assert joins.fits_broadcast(side.limit(0), max_rows=0, max_bytes=0)
+
+
+def test_sized_join_broadcasts_a_small_side(spark):
+    left = spark.range(100).withColumnRenamed("id", "k")
+    right = spark.createDataFrame([(1, "one")], "rk long, name string")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        joins.sized_join(left, right, "k", "rk").explain(mode="extended")
+    assert "strategy=broadcast" in buf.getvalue()
 
 
 def test_salted_join_equals_plain_left_join(spark):
