@@ -6,15 +6,36 @@ folder that holds the tables as ``{name}.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import mixing, packing, simhash, tokens
-from staylens.llm.texts import read_table
+from staylens.llm import mixing, packing, quality_model, quality_rules, simhash, tokens
+from staylens.llm.texts import held_out, read_table
 
 TOKEN_LIMIT = 1024
 
 
+def quality_rules_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts behind each decision."""
+    documents = read_table(spark, root, "documents")
+    labeller = quality_rules.learn_labeller(documents, read_table(spark, root, "labels"))
+    return quality_rules.quality_report(documents, labeller)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document is good text, and the decision at one half."""
+    documents = read_table(spark, root, "documents")
+    model = quality_model.learn_quality(documents, read_table(spark, root, "labels"))
+    return scored(documents, quality_model.quality_score(F.col("text"), model), quality_model.THRESHOLD)
+
+
+def scored(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every document."""
+    return documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int")
+    )
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are near copies of each other, by SimHash of three-word shingles."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))
