@@ -9,10 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import mixing, packing, quality_model, quality_rules, simhash, tokens
+from staylens.llm import (
+    main_text,
+    mixing,
+    packing,
+    quality_model,
+    quality_rules,
+    simhash,
+    tokens,
+    toxicity,
+    vector_search,
+)
 from staylens.llm.texts import held_out, read_table
 
 TOKEN_LIMIT = 1024
+# Every vector whose id is divisible by this is a query.
+QUERY_STEP = 50
 
 
 def quality_rules_report(spark: SparkSession, root: str) -> DataFrame:
@@ -29,6 +41,13 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored(documents, quality_model.quality_score(F.col("text"), model), quality_model.THRESHOLD)
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document is toxic, and the decision at 0.7."""
+    documents = read_table(spark, root, "documents")
+    model = toxicity.learn_toxicity(documents, read_table(spark, root, "labels"))
+    return scored(documents, toxicity.toxicity_score(F.col("text"), model), toxicity.THRESHOLD)
+
+
 def scored(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every document."""
     return documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
@@ -57,3 +76,14 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 1,024 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.extract_main_text(read_table(spark, root, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, among all others."""
+    embeddings = read_table(spark, root, "embeddings")
+    return vector_search.nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % QUERY_STEP == 0))
