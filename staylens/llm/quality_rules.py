@@ -63,7 +63,7 @@ def starting_labeller() -> LineLabeller:
     """What is assumed before any labelled line is seen: signs of junk count against a line, labels persist."""
     emission = np.zeros(len(FEATURES))
     emission[: len(MEASURES) * len(THRESHOLDS)] = np.tile([0.0, 0.5, 1.0, 1.0, 1.0], len(MEASURES))
-    emission[FEATURES.index("constant")] = -1.5
+    emission[FEATURES.index("constant")] = -1.0
     return LineLabeller(emission, np.array([[0.5, -0.5], [-0.5, 0.5]]))
 
 
