@@ -80,8 +80,9 @@ def test_components_of_chains_stars_and_odd_links(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 160)]
     links = spark.createDataFrame([*chain, *star, (7, 7), (None, 3), (4, None), (1, 0)], "x long, y long")
-    got = {r["node"]: r["root"] for r in connected_components(links).collect()}
-    assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
+    for local in (0, 20, 10_000):  # by rounds alone, by rounds and one task, by one task
+        got = {r["node"]: r["root"] for r in connected_components(links, local).collect()}
+        assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
     assert connected_components(links.limit(0)).count() == 0
 
 
