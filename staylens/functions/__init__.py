@@ -1,41 +1 @@
-"""Column expressions shared by the operators."""
-
-from staylens.functions.expressions import (
-    FULL_MOON_LABELS,
-    SPACES,
-    SUPERHOST_LABELS,
-    blank_to_null,
-    fill_label,
-    flag_label,
-    indicator,
-    mean_price,
-    month_start,
-    normalize_label,
-    parse_flag,
-    parse_money,
-    parse_timestamp,
-    percent,
-    round_half_away,
-    row_digest,
-    surrogate_key,
-)
-
-__all__ = [
-    "FULL_MOON_LABELS",
-    "SPACES",
-    "SUPERHOST_LABELS",
-    "blank_to_null",
-    "fill_label",
-    "flag_label",
-    "indicator",
-    "mean_price",
-    "month_start",
-    "normalize_label",
-    "parse_flag",
-    "parse_money",
-    "parse_timestamp",
-    "percent",
-    "round_half_away",
-    "row_digest",
-    "surrogate_key",
-]
+"""Column expressions that the operators share; see :mod:`staylens.functions.expressions`."""

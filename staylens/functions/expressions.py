@@ -92,9 +92,16 @@ def flag_label(c: Column | str, yes: str, no: str) -> Column:
     return F.when(_col(c), F.lit(yes)).otherwise(F.lit(no))
 
 
-def percent(part: Column | str, total: Column | str) -> Column:
-    """``100 * part / total`` as a double; NULL when total is 0."""
-    return F.try_divide(F.lit(100.0) * _col(part), _col(total))
+def percent(part: Column | str, total: Column | str, places: int) -> Column:
+    """``100 * part / total`` of two counts, rounded to ``places`` decimals; NULL when total is 0.
+
+    The rounding is done on whole numbers, so exact halves go up whatever
+    their binary fraction would be: 23 of 80 is 28.8.
+    """
+    scale = 10**places
+    twice = F.nullif(_col(total), F.lit(0)) * 2
+    raised = _col(part) * (200 * scale) + _col(total)
+    return (raised - raised % twice) / twice / F.lit(float(scale))
 
 
 def round_half_away(c: Column | str, places: int) -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.expressions import indicator
-from staylens.operators.cleaning import REVIEW_COLUMNS, SILVER_CTES_SQL
-from staylens.operators.joins import HOT_KEY_MIN_ROWS, HOT_KEY_SHARE, sized_join
+from staylens.operators.cleaning import REVIEW_COLUMNS
+from staylens.operators.joins import ROWS_PER_SALT, sized_join
 
 # Largest calendar broadcast without question: one row per day for 50 years.
 CALENDAR_BROADCAST_ROWS = 20_000
@@ -57,8 +57,7 @@ def listing_dimension(
     listings: DataFrame,
     hosts: DataFrame,
     broadcast_rows: int = DIMENSION_BROADCAST_ROWS,
-    hot_share: float = HOT_KEY_SHARE,
-    hot_min_rows: int = HOT_KEY_MIN_ROWS,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Listing columns of the fact table with their host's name and status.
 
@@ -69,7 +68,7 @@ def listing_dimension(
     """
     lst = listings.select("listing_id", "listing_name", "room_type", "price_usd", "host_id")
     hst = hosts.select(F.col("host_id").alias("_host_id"), "host_name", "is_superhost")
-    dim = sized_join(lst, hst, "host_id", "_host_id", "left", broadcast_rows, hot_share, hot_min_rows)
+    dim = sized_join(lst, hst, "host_id", "_host_id", "left", broadcast_rows, rows_per_salt)
     return dim.drop("_host_id")
 
 
@@ -78,8 +77,7 @@ def enrich_reviews(
     listings: DataFrame,
     hosts: DataFrame,
     broadcast_rows: int = DIMENSION_BROADCAST_ROWS,
-    hot_share: float = HOT_KEY_SHARE,
-    hot_min_rows: int = HOT_KEY_MIN_ROWS,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """The review fact table: flagged reviews with listing and host columns.
 
@@ -92,9 +90,9 @@ def enrich_reviews(
     is kept once with NULLs; repeated listing or host ids multiply rows.
     ``is_positive`` is 1 when the sentiment is exactly ``positive``, else 0.
     """
-    dim = listing_dimension(listings, hosts, broadcast_rows, hot_share, hot_min_rows)
+    dim = listing_dimension(listings, hosts, broadcast_rows, rows_per_salt)
     dim = dim.withColumnRenamed("listing_id", "_listing_id")
-    joined = sized_join(flagged, dim, "listing_id", "_listing_id", "left", broadcast_rows, hot_share, hot_min_rows)
+    joined = sized_join(flagged, dim, "listing_id", "_listing_id", "left", broadcast_rows, rows_per_salt)
     return joined.select(
         *[flagged[c] for c in (*REVIEW_COLUMNS, "is_full_moon")],
         "listing_name",
@@ -105,23 +103,3 @@ def enrich_reviews(
         "is_superhost",
         indicator(F.col("sentiment") == "positive").alias("is_positive"),
     )
-
-
-# DuckDB statement of the flagged reviews and the fact table, appended to the
-# silver common table expressions.
-FACT_CTES_SQL = f"""{SILVER_CTES_SQL},
-stg_reviews_full_moon AS (
-  SELECT r.*, f.full_moon_date IS NOT NULL AS is_full_moon
-  FROM stg_reviews r LEFT JOIN stg_full_moon_dates f ON r.review_day = f.full_moon_date),
-gold_reviews_enriched AS (
-  SELECT r.review_id, r.listing_id, r.review_date, r.review_day, r.reviewer_name, r.comments,
-         r.sentiment, r.is_full_moon, l.listing_name, l.room_type, l.price_usd, l.host_id,
-         h.host_name, h.is_superhost,
-         CAST(CASE WHEN r.sentiment = 'positive' THEN 1 ELSE 0 END AS INTEGER) AS is_positive
-  FROM stg_reviews_full_moon r
-  LEFT JOIN stg_listings l ON r.listing_id = l.listing_id
-  LEFT JOIN stg_hosts h ON l.host_id = h.host_id)
-"""
-
-FLAG_FULL_MOON_REVIEWS_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM stg_reviews_full_moon"
-BUILD_REVIEW_FACT_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM gold_reviews_enriched"

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.expressions import PRICE_TYPE
-from staylens.operators.enrichment import FACT_CTES_SQL
 from staylens.operators.reports import filter_bounds
 
 
@@ -150,30 +149,3 @@ NARROW_STATE = ReviewFilter(
     host_names=("Stayhaven Homes",),
     period=("2019-01-01", "2021-12-31"),
 )
-
-_FACT_SELECT = f"WITH {FACT_CTES_SQL} SELECT * FROM gold_reviews_enriched"
-
-FILTER_PRICE_SQL = f"{_FACT_SELECT} WHERE price_usd BETWEEN 80.00 AND 250.00"
-FILTER_ROOM_TYPES_SQL = f"{_FACT_SELECT} WHERE room_type IN ('Entire home/apt', 'Private room')"
-FILTER_SUPERHOST_SQL = f"{_FACT_SELECT} WHERE is_superhost = false"
-FILTER_FULL_MOON_SQL = f"{_FACT_SELECT} WHERE is_full_moon = false"
-FILTER_HOSTS_SQL = f"{_FACT_SELECT} WHERE host_name IN ('Stayhaven Homes', 'No Such Host')"
-FILTER_PERIOD_SQL = (
-    f"{_FACT_SELECT} WHERE review_date BETWEEN TIMESTAMP '2019-01-01 00:00:00' AND TIMESTAMP '2021-12-31 00:00:00'"
-)
-NARROW_WHERE_SQL = (
-    "price_usd BETWEEN 80.00 AND 250.00 AND room_type IN ('Entire home/apt', 'Private room') "
-    "AND is_superhost = true AND is_full_moon = false AND host_name IN ('Stayhaven Homes') "
-    "AND review_date BETWEEN TIMESTAMP '2019-01-01 00:00:00' AND TIMESTAMP '2021-12-31 00:00:00'"
-)
-APPLY_FILTER_SQL = f"{_FACT_SELECT} WHERE {NARROW_WHERE_SQL}"
-
-# The opening state over the fact table, with its bounds as scalar subqueries.
-DEFAULT_WHERE_SQL = (
-    "price_usd BETWEEN (SELECT min(price_usd) FROM gold_reviews_enriched) "
-    "AND (SELECT max(price_usd) FROM gold_reviews_enriched) "
-    "AND room_type IN (SELECT room_type FROM gold_reviews_enriched WHERE room_type IS NOT NULL) "
-    "AND review_date BETWEEN (SELECT CAST(CAST(min(review_date) AS DATE) AS TIMESTAMP) FROM gold_reviews_enriched) "
-    "AND (SELECT CAST(CAST(max(review_date) AS DATE) AS TIMESTAMP) FROM gold_reviews_enriched)"
-)
-DEFAULT_FILTER_SQL = f"{_FACT_SELECT} WHERE {DEFAULT_WHERE_SQL}"

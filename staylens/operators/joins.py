@@ -1,10 +1,9 @@
 """Join helpers for inputs that grow with the data.
 
-A side is broadcast only after one bounded pass has measured its rows and
-bytes. A shuffle join whose left side may hold one key in a large share of
-its rows (a listing with a third of all reviews, one busy day) first finds
-the keys above a set share, which are few by construction, and salts their
-rows over several partitions.
+A side is broadcast only after one pass has measured its rows and bytes. A
+shuffle join whose left side may hold one key in a large share of its rows (a
+listing with a third of all reviews, one busy day) first counts the rows of
+each key, and salts the large ones over as many partitions as they need.
 """
 
 from __future__ import annotations
@@ -18,19 +17,16 @@ from pyspark.sql.types import StringType
 
 # Largest estimated size of any broadcast side, in bytes.
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-# A key is hot when it holds more than this share of the rows of the left
-# side (so at most 10,000 keys are hot) and more than this many rows.
-HOT_KEY_SHARE = 1e-4
-HOT_KEY_MIN_ROWS = 1_000_000
-# Shuffle partitions the rows of one hot key are spread over.
-SALT_BUCKETS = 64
+# Rows of one key that a shuffle partition should hold at most. A key with more
+# is split over as many partitions as its rows need.
+ROWS_PER_SALT = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    One aggregation over at most ``max_rows + 1`` rows counts them and adds
-    up their size: the UTF-8 length of each string and eight bytes for any
+    One aggregation, combined inside each task, counts the rows and adds up
+    their size: the UTF-8 length of each string and eight bytes for any
     other value.
     """
     sizes = [
@@ -40,33 +36,27 @@ def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_
         for f in df.schema.fields
     ]
     row_bytes = reduce(add, sizes, F.lit(0)).cast("long")
-    measured = df.limit(max_rows + 1).agg(
+    measured = df.agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
     ).first()
     return measured["n"] <= max_rows and measured["bytes"] <= max_bytes
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """Values of ``key`` held by more than ``share`` of the rows and more than ``min_rows`` rows.
+def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Values of ``key`` with more than ``rows_per_salt`` rows, and the number of ``salts`` each needs.
 
-    At most ``1 / share`` values can pass, so the result is small by
-    construction. The per-key count is combined inside each task before
-    its shuffle, and only the key column is read.
+    There is at most one such value per ``rows_per_salt`` rows of the table.
+    The count per key is combined inside each task before its shuffle, and
+    only the key column is read.
     """
-    total = df.count()
-    threshold = max(total * share, min_rows)
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > F.lit(threshold)).select(key)
+    return counts.where(F.col("_n") > rows_per_salt).select(
+        key, F.ceil(F.col("_n") / max(rows_per_salt, 1)).cast("int").alias("salts")
+    )
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    hot: DataFrame,
-    how: str = "left",
-    buckets: int = SALT_BUCKETS,
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot: DataFrame, how: str = "left"
 ) -> DataFrame:
     """``left`` joined to ``right`` on one key (``how`` is ``left`` or ``left_anti``), hot keys split.
 
@@ -75,28 +65,20 @@ def salted_join(
     rows of a hot key are repeated once per salt value, the others kept once
     with salt 0. A left row then meets exactly the right rows of its key, so
     joining on key and salt gives the rows of the plain join, while the rows
-    of one hot key are spread over ``buckets`` shuffle partitions instead of
-    one. ``hot`` must be small (see
-    :func:`hot_keys`); it is broadcast.
+    of one hot key are spread over as many partitions as it has salts. ``hot``
+    comes from :func:`hot_keys`, which bounds it, and is broadcast.
     """
-    marks = F.broadcast(hot.select(F.col(hot.columns[0]).alias("_hot_key")).withColumn("_hot", F.lit(True)))
+    if how not in ("left", "left_anti"):
+        raise ValueError(f"salted_join supports left and left_anti joins, not {how!r}")
+    marks = F.broadcast(hot.select(F.col(hot.columns[0]).alias("_hot_key"), F.col("salts").alias("_salts")))
     lm = left.join(marks, left[left_key] == marks["_hot_key"], "left")
-    lm = lm.select(
-        *[lm[c] for c in left.columns],
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[left[c] for c in left.columns]), F.lit(buckets)))
-        .otherwise(F.lit(0))
-        .cast("int")
-        .alias("_salt"),
-    )
+    salt = F.pmod(F.xxhash64(*[left[c] for c in left.columns]), F.col("_salts"))
+    lm = lm.select(*[lm[c] for c in left.columns], F.coalesce(salt, F.lit(0)).cast("int").alias("_salt"))
     rm = right.join(marks, right[right_key] == marks["_hot_key"], "left")
     rm = rm.select(
         *[rm[c] for c in right.columns],
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-        ).alias("_rsalt"),
+        F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)).alias("_rsalt"),
     )
-    if how not in ("left", "left_anti"):
-        raise ValueError(f"salted_join supports left and left_anti joins, not {how!r}")
     joined = lm.join(rm, (lm[left_key] == rm[right_key]) & (lm["_salt"] == rm["_rsalt"]), how)
     return joined.drop("_salt", "_rsalt")
 
@@ -108,21 +90,19 @@ def sized_join(
     right_key: str,
     how: str = "left",
     broadcast_rows: int = 2_000_000,
-    hot_share: float = HOT_KEY_SHARE,
-    hot_min_rows: int = HOT_KEY_MIN_ROWS,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join on one key, choosing the strategy from measured sizes.
 
     ``right`` is broadcast when :func:`fits_broadcast` says it is small.
     Otherwise a batch join shuffles, with the hot keys of ``left`` salted
-    (:func:`salted_join`); a streaming ``left`` cannot be counted in advance,
-    so it joins by plain shuffle and adaptive execution splits skewed
-    partitions.
+    (:func:`salted_join`). A streaming ``left`` cannot be counted in advance
+    and joins by plain shuffle, where one key's rows of a batch meet in one task.
     """
     if fits_broadcast(right, broadcast_rows):
         small = F.broadcast(right)
         return left.join(small, left[left_key] == small[right_key], how)
     if left.isStreaming:
         return left.join(right, left[left_key] == right[right_key], how)
-    hot = hot_keys(left, left_key, hot_share, hot_min_rows)
+    hot = hot_keys(left, left_key, rows_per_salt)
     return salted_join(left, right, left_key, right_key, hot, how)

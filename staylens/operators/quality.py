@@ -16,8 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.enrichment import FACT_CTES_SQL
-from staylens.operators.joins import HOT_KEY_MIN_ROWS, sized_join
+from staylens.operators.joins import ROWS_PER_SALT, sized_join
 
 ROOM_TYPES = ("Entire home/apt", "Private room", "Shared room", "Hotel room")
 SENTIMENT_LABELS = ("positive", "negative", "neutral")
@@ -49,7 +48,7 @@ def check_relationship(
     parent: DataFrame,
     key: str,
     broadcast_rows: int = PARENT_BROADCAST_ROWS,
-    hot_min_rows: int = HOT_KEY_MIN_ROWS,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Child rows whose non-NULL ``col`` matches no parent ``key``; each child row once.
 
@@ -60,7 +59,7 @@ def check_relationship(
     """
     keys = parent.where(F.col(key).isNotNull()).select(F.col(key).alias("_parent_key")).distinct()
     kept = child.where(F.col(col).isNotNull())
-    return sized_join(kept, keys, col, "_parent_key", "left_anti", broadcast_rows, hot_min_rows=hot_min_rows)
+    return sized_join(kept, keys, col, "_parent_key", "left_anti", broadcast_rows, rows_per_salt=rows_per_salt)
 
 
 @dataclass(frozen=True)
@@ -144,68 +143,3 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] = DE
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("passed", F.col("failures") == 0)
-
-
-def _sql_values(values: Sequence[Any]) -> str:
-    return ", ".join(("true" if v else "false") if isinstance(v, bool) else "'" + v.replace("'", "''") + "'" for v in values)
-
-
-def _check_sql(c: Check) -> str:
-    head = f"SELECT '{c.table}' AS table_name, '{c.column}' AS column_name, '{c.kind}' AS check_name, "
-    if c.kind == "unique":
-        body = (
-            f"(SELECT count(*) FROM (SELECT {c.column} FROM {c.table} WHERE {c.column} IS NOT NULL "
-            f"GROUP BY {c.column} HAVING count(*) > 1) t)"
-        )
-    elif c.kind == "not_null":
-        body = f"(SELECT count(*) FROM {c.table} WHERE {c.column} IS NULL)"
-    elif c.kind == "accepted_values":
-        body = (
-            f"(SELECT count(DISTINCT {c.column}) FROM {c.table} WHERE {c.column} IS NOT NULL "
-            f"AND {c.column} NOT IN ({_sql_values(c.values)}))"
-        )
-    else:
-        parent, key = c.parent
-        body = (
-            f"(SELECT count(*) FROM {c.table} ch WHERE ch.{c.column} IS NOT NULL AND NOT EXISTS "
-            f"(SELECT 1 FROM {parent} p WHERE p.{key} = ch.{c.column}))"
-        )
-    return head + f"CAST({body} AS BIGINT) AS failures"
-
-
-# DuckDB statement of the report over the raw tables.
-QUALITY_REPORT_SQL = (
-    f"WITH {FACT_CTES_SQL}, checks AS ("
-    + " UNION ALL ".join(_check_sql(c) for c in DECLARED_CHECKS)
-    + ") SELECT *, failures = 0 AS passed FROM checks"
-)
-
-DUPLICATE_LISTING_IDS_SQL = (
-    f"WITH {FACT_CTES_SQL} SELECT listing_id, CAST(count(*) AS BIGINT) AS n_rows FROM stg_listings "
-    "WHERE listing_id IS NOT NULL GROUP BY listing_id HAVING count(*) > 1"
-)
-DUPLICATE_HOST_IDS_SQL = (
-    f"WITH {FACT_CTES_SQL} SELECT host_id, CAST(count(*) AS BIGINT) AS n_rows FROM stg_hosts "
-    "WHERE host_id IS NOT NULL GROUP BY host_id HAVING count(*) > 1"
-)
-DUPLICATE_REVIEW_IDS_SQL = (
-    f"WITH {FACT_CTES_SQL} SELECT review_id, CAST(count(*) AS BIGINT) AS n_rows FROM stg_reviews "
-    "WHERE review_id IS NOT NULL GROUP BY review_id HAVING count(*) > 1"
-)
-DUPLICATE_CALENDAR_DATES_SQL = (
-    f"WITH {FACT_CTES_SQL} SELECT full_moon_date, CAST(count(*) AS BIGINT) AS n_rows FROM stg_full_moon_dates "
-    "WHERE full_moon_date IS NOT NULL GROUP BY full_moon_date HAVING count(*) > 1"
-)
-LISTINGS_MISSING_PRICE_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM stg_listings WHERE price_usd IS NULL"
-INVALID_ROOM_TYPES_SQL = (
-    f"WITH {FACT_CTES_SQL} SELECT room_type, CAST(count(*) AS BIGINT) AS n_rows FROM stg_listings "
-    f"WHERE room_type IS NOT NULL AND room_type NOT IN ({_sql_values(ROOM_TYPES)}) GROUP BY room_type"
-)
-INVALID_SENTIMENTS_SQL = (
-    f"WITH {FACT_CTES_SQL} SELECT sentiment, CAST(count(*) AS BIGINT) AS n_rows FROM stg_reviews "
-    f"WHERE sentiment IS NOT NULL AND sentiment NOT IN ({_sql_values(SENTIMENT_LABELS)}) GROUP BY sentiment"
-)
-ORPHAN_REVIEWS_SQL = (
-    f"WITH {FACT_CTES_SQL} SELECT * FROM stg_reviews r WHERE r.listing_id IS NOT NULL AND NOT EXISTS "
-    "(SELECT 1 FROM stg_listings l WHERE l.listing_id = r.listing_id)"
-)

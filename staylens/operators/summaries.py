@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.expressions import PRICE_TYPE, mean_price, round_half_away
+from staylens.functions.expressions import PRICE_TYPE, mean_price, percent, round_half_away
 
 # Relative standard deviation of the distinct-count sketches: 1%, so a
 # result off by more than 5% is a five-sigma event.
@@ -29,7 +29,7 @@ def approx_kpis(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
         F.count(F.lit(1)).alias("n_reviews"),
         F.approx_count_distinct("listing_id", rsd).alias("n_listings"),
         F.approx_count_distinct("host_id", rsd).alias("n_hosts"),
-        round_half_away(F.lit(100.0) * F.avg("is_positive"), 1).alias("positive_pct"),
+        percent(F.sum("is_positive"), F.count("is_positive"), 1).alias("positive_pct"),
         round_half_away(mean_price("price_usd"), 0).alias("avg_price"),
     )
 

@@ -17,6 +17,7 @@ from staylens.operators.cleaning import clean_reviews as _clean_reviews
 from staylens.operators.cleaning import new_review_rows
 from staylens.operators.metrics import (
     full_moon_comparison_by_room_type as _moon_by_room_type,
+    full_moon_effect_by_month as _full_moon_effect_by_month,
     kpi_cube as _kpi_cube,
     listing_metrics as _listing_metrics,
 )
@@ -90,6 +91,16 @@ def listing_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).build("gold_reviews_analytics")
 
 
+def host_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Store, per host, its listings with their review counts and positive share."""
+    return _wh(spark, root).build("gold_host_metrics")
+
+
+def full_moon_effect_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The full-moon difference in positive share for each month."""
+    return _full_moon_effect_by_month(_wh(spark, root).table("stg_reviews_full_moon"))
+
+
 def full_moon_impact(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).build("gold_full_moon_impact")
 
@@ -303,11 +314,16 @@ def impute_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_gold_table(spark: SparkSession, root: str, name: str = "gold_full_moon_impact") -> DataFrame:
-    """Build the full-moon gold table, then open it read-only by name."""
-    full_moon_impact(spark, root)
+    """Open a stored table by name, without writing; an error names a table that is not built yet."""
     return _wh(spark, root).store.read(name)
 
 
+def stored_full_moon_impact(spark: SparkSession, root: str) -> DataFrame:
+    """The stored full-moon table as a reader opens it, built beforehand if it is missing or outdated."""
+    _wh(spark, root).table("gold_full_moon_impact")
+    return open_gold_table(spark, root)
+
+
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Options, the KPI row and six reports for the opening filter state."""
     return _dashboard_refresh(_wh(spark, root).fact())

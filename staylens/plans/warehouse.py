@@ -4,18 +4,18 @@ A :class:`Warehouse` binds one raw input location to one table store. Each
 stored table is a *model*: a name, the tables it reads and a pure
 ``DataFrame`` function that builds it. ``build`` always rebuilds a table in
 full and replaces the stored one atomically; ``table`` opens the stored table
-and builds it only when it is missing, so reports over the fact table reuse
-one stored copy instead of re-running the whole pipeline.
+while it is current and rebuilds it otherwise, so reports over the fact table
+reuse one stored copy instead of re-running the whole pipeline.
 
-The store location is tagged with the input location and a digest of this
-package's code, so a table stored by other code or for other inputs is never
-mistaken for a current one.
+Each stored table carries a signature of what it was built from: the raw files
+(path, size and time), the models in between and their versions. When new raw
+data arrives the signature no longer matches and the table is rebuilt, the
+tables it reads first. Raise a model's ``version`` when its logic changes.
 """
 
 from __future__ import annotations
 
 import hashlib
-import pathlib
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -34,9 +34,9 @@ from staylens.operators.cleaning import (
     reject_raw_reviews,
 )
 from staylens.operators.enrichment import enrich_reviews, flag_calendar_days
-from staylens.operators.metrics import full_moon_impact, host_portfolio, listing_sentiment, review_trends
+from staylens.operators.metrics import full_moon_impact, host_metrics, host_portfolio, listing_sentiment, review_trends
 from staylens.session import WAREHOUSE_CONF, shared_dir
-from staylens.sources.raw import read_source
+from staylens.sources.raw import read_source, source_path
 from staylens.sources.store import TableStore
 
 RAW_PREFIX = "raw."
@@ -57,6 +57,7 @@ class Model:
     build: Callable[..., DataFrame]
     partition_by: tuple[str, ...] = ()
     sort_within: tuple[str, ...] = ()
+    version: int = 1
 
     def output(self, *inputs: DataFrame) -> DataFrame:
         df = self.build(*inputs)
@@ -80,6 +81,7 @@ MODELS: tuple[Model, ...] = (
         enrich_reviews,
         sort_within=("review_date",),
     ),
+    Model("gold_host_metrics", ("gold_hosts_analytics", "gold_reviews_enriched"), host_metrics),
     Model("gold_review_trends", ("gold_reviews_enriched",), review_trends),
     Model("stg_listings_current", ("stg_listings",), latest_listings),
     Model("quarantine_reviews", ("raw.reviews",), reject_raw_reviews),
@@ -102,16 +104,6 @@ WAREHOUSE_TABLES = (
 )
 
 
-def code_digest() -> str:
-    """Digest of this package's source files, part of every store location."""
-    root = pathlib.Path(__file__).resolve().parent.parent
-    h = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
-        h.update(str(path.relative_to(root)).encode("utf-8"))
-        h.update(path.read_bytes())
-    return h.hexdigest()[:12]
-
-
 def default_location(spark: SparkSession, source_root: str) -> str:
     """Store location for one input location, inside the cluster's shared folder.
 
@@ -119,7 +111,7 @@ def default_location(spark: SparkSession, source_root: str) -> str:
     is a folder inside ``spark.checkpoint.dir``.
     """
     base = spark.conf.get(WAREHOUSE_CONF, None) or f"{shared_dir(spark)}/staylens-warehouse"
-    tag = hashlib.sha1(f"{source_root.rstrip('/')}|{code_digest()}".encode("utf-8")).hexdigest()[:16]
+    tag = hashlib.sha1(f"{source_root.rstrip('/')}".encode("utf-8")).hexdigest()[:16]
     return f"{base.rstrip('/')}/{tag}"
 
 
@@ -154,15 +146,25 @@ class Warehouse:
             return self.raw(ref[len(RAW_PREFIX):])
         return self.table(ref)
 
+    def signature(self, ref: str) -> str:
+        """A digest of the raw files and model versions behind a table."""
+        if ref.startswith(RAW_PREFIX):
+            parts = self.store.files(source_path(self.source_root, ref[len(RAW_PREFIX):], self.fmt))
+        else:
+            model = MODEL_BY_NAME[ref]
+            parts = [model.name, str(model.version), *map(self.signature, model.inputs)]
+        return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
+
     def build(self, name: str) -> DataFrame:
-        """Rebuild one model from its inputs and replace the stored table."""
+        """Rebuild one model from its inputs, themselves rebuilt if outdated, and replace the stored table."""
         model = MODEL_BY_NAME[name]
+        signature = self.signature(name)
         df = model.output(*[self._input(ref) for ref in model.inputs])
-        return self.store.publish(df, name, model.partition_by)
+        return self.store.publish(df, name, model.partition_by, signature)
 
     def table(self, name: str) -> DataFrame:
-        """The stored table, built (with any missing inputs) if absent."""
-        if self.store.exists(name):
+        """The stored table, built first if it is missing or its inputs have changed."""
+        if self.store.signature(name) == self.signature(name):
             return self.store.read(name)
         return self.build(name)
 
@@ -181,8 +183,9 @@ class Warehouse:
         built: dict[str, DataFrame] = {}
         for name in order:
             model = MODEL_BY_NAME[name]
+            signature = self.signature(name)
             inputs = [built[r] if r in built else self._input(r) for r in model.inputs]
-            built[name] = self.store.publish(model.output(*inputs), name, model.partition_by)
+            built[name] = self.store.publish(model.output(*inputs), name, model.partition_by, signature)
         counts = [
             built[n].agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(n).alias("table_name"), F.col("row_count")

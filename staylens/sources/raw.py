@@ -83,12 +83,24 @@ def read_source(
     fmt: str = "parquet",
     template: str = DEFAULT_TEMPLATE,
 ) -> DataFrame:
-    """Scan one raw table with its declared schema; columns in declared order."""
+    """Scan one raw table with its declared schema; columns in declared order.
+
+    Columns are found by name: their order in the files is free and further
+    columns are left out. A declared column that is missing stops the job.
+    """
     schema = RAW_SCHEMAS[name]
     path = source_path(root, name, fmt, template)
+    options = CSV_OPTIONS if fmt == "csv" else {}
+    delivered = spark.read.options(**options).format(fmt).load(path).columns
+    missing = [f.name for f in schema.fields if f.name not in delivered]
+    if missing:
+        raise ValueError(f"raw table '{name}' at {path} lacks the columns {', '.join(missing)}")
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        df = reader.options(**CSV_OPTIONS).csv(path)
+        # CSV fields have places, not names, so the schema follows the header.
+        declared = {f.name: f for f in schema.fields}
+        in_order = StructType([declared.get(c, StructField(c, StringType())) for c in delivered])
+        df = spark.read.schema(in_order).options(**options, enforceSchema="false").csv(path)
     elif fmt == "parquet":
         df = reader.parquet(path)
     else:

@@ -2,7 +2,7 @@
 
 Layout of one table::
 
-    {root}/{name}/snap-{millis}-{id}/seg-{millis}-{key}/part-*.parquet
+    {root}/{name}/snap-{millis}-{id}-{signature}/seg-{millis}-{key}/part-*.parquet
                                                        /_SUCCESS
 
 ``publish`` writes a new snapshot whose first segment holds the whole table;
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 SNAPSHOT_PREFIX = "snap-"
 SEGMENT_PREFIX = "seg-"
 COMMIT_MARKER = "_SUCCESS"
+UNSIGNED = "unsigned"
 
 
 class TableNotBuiltError(LookupError):
@@ -85,6 +86,20 @@ class TableStore:
                 return snap
         return None
 
+    def signature(self, name: str) -> str | None:
+        """What the current snapshot was made from; None without one."""
+        snap = self.current_snapshot(name)
+        return snap.rsplit("-", 1)[-1] if snap else None
+
+    def files(self, location: str) -> list[str]:
+        """Path, size and modification time of every file under a location."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+        found, out = self._fs(path).listFiles(path, True), []
+        while found.hasNext():
+            status = found.next()
+            out.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+        return sorted(out)
+
     def exists(self, name: str) -> bool:
         return self.current_snapshot(name) is not None
 
@@ -102,13 +117,16 @@ class TableStore:
         """The committed rows of a stored table; a clear error if it is not built."""
         return self.spark.read.parquet(*self.segment_paths(name))
 
-    def publish(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(
+        self, df: DataFrame, name: str, partition_by: Sequence[str] = (), signature: str = UNSIGNED
+    ) -> DataFrame:
         """Replace a stored table in full and return the stored rows.
 
         The new rows are written as a fresh snapshot; the previous one stays
-        readable until this write has committed.
+        readable until this write has committed. ``signature`` names what the
+        rows were made from and becomes part of the snapshot's name.
         """
-        snap = f"{SNAPSHOT_PREFIX}{_stamp()}-{uuid.uuid4().hex[:8]}"
+        snap = f"{SNAPSHOT_PREFIX}{_stamp()}-{uuid.uuid4().hex[:8]}-{signature}"
         seg = f"{SEGMENT_PREFIX}0000000000000-base"
         path = f"{self.location(name)}/{snap}/{seg}"
         writer = df.write.mode("errorifexists")

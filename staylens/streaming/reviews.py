@@ -43,7 +43,6 @@ from staylens.functions.expressions import (
     flag_label,
     month_start,
     percent,
-    round_half_away,
     row_digest,
 )
 from staylens.operators.cleaning import REVIEW_COLUMNS, clean_review_rows
@@ -197,7 +196,7 @@ def listing_sentiment_table(counts: DataFrame) -> DataFrame:
         "positive_reviews",
         "negative_reviews",
         "neutral_reviews",
-        round_half_away(percent("positive_reviews", "total_reviews"), 2).alias("positive_rate_pct"),
+        percent("positive_reviews", "total_reviews", 2).alias("positive_rate_pct"),
     )
 
 
@@ -210,6 +209,6 @@ def full_moon_impact_table(counts: DataFrame) -> DataFrame:
         "positive_reviews",
         "negative_reviews",
         "neutral_reviews",
-        round_half_away(percent("positive_reviews", "total_reviews"), 2).alias("positive_rate_pct"),
-        round_half_away(percent("negative_reviews", "total_reviews"), 2).alias("negative_rate_pct"),
+        percent("positive_reviews", "total_reviews", 2).alias("positive_rate_pct"),
+        percent("negative_reviews", "total_reviews", 2).alias("negative_rate_pct"),
     )

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB statement over the raw tables."""
+"""Rows in a form that compares across types and orders."""
 
 from __future__ import annotations
 
@@ -6,19 +6,6 @@ import datetime as dt
 import math
 from decimal import Decimal
 
-import duckdb
-
-RAW_TABLES = ("listings", "hosts", "reviews", "full_moon_dates")
-
-
-def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with the raw tables as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
-    return con
-
 
 def norm(v):
     if v is None:
@@ -41,15 +28,3 @@ def norm(v):
 def rows_of(records) -> list[tuple]:
     out = [tuple(norm(x) for x in rec) for rec in records]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same_rows(df, con, sql: str) -> None:
-    """Same columns in the same order and the same multiset of rows."""
-    cur = con.execute(sql)
-    expected_cols = [d[0] for d in cur.description]
-    expected = rows_of(cur.fetchall())
-    assert list(df.columns) == expected_cols
-    got = rows_of(df.collect())
-    assert len(got) == len(expected)
-    for g, e in zip(got, expected):
-        assert g == e

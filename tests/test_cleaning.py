@@ -148,22 +148,21 @@ def test_salted_join_equals_plain_left_join(spark):
     left_rows = [(1, f"r{i}") for i in range(40)] + [(1, "r0"), (2, "a"), (3, "b"), (None, "c")]
     left = spark.createDataFrame(left_rows, "k long, v string")
     right = spark.createDataFrame([(1, "one"), (2, "two"), (2, "deux"), (4, "four")], "rk long, name string")
-    hot = joins.hot_keys(left, "k", share=0.5, min_rows=0)
-    assert [r.k for r in hot.collect()] == [1]
-    salted = joins.salted_join(left, right, "k", "rk", hot, buckets=7)
+    hot = joins.hot_keys(left, "k", rows_per_salt=6)
+    assert [tuple(r) for r in hot.collect()] == [(1, 7)]
+    salted = joins.salted_join(left, right, "k", "rk", hot)
     plain = left.join(right, left["k"] == right["rk"], "left")
     assert salted.columns == plain.columns
     assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
-    anti = joins.salted_join(left, right, "k", "rk", hot, how="left_anti", buckets=7)
+    anti = joins.salted_join(left, right, "k", "rk", hot, how="left_anti")
     plain_anti = left.join(right, left["k"] == right["rk"], "left_anti")
     assert sorted(anti.collect(), key=str) == sorted(plain_anti.collect(), key=str)
 
 
-def test_hot_keys_are_bounded_by_share_and_rows(spark):
+def test_larger_keys_get_more_salts(spark):
     df = spark.createDataFrame([(k,) for k in [1] * 50 + [2] * 30 + list(range(3, 23))], "k long")
-    assert sorted(r.k for r in joins.hot_keys(df, "k", share=0.25, min_rows=0).collect()) == [1, 2]
-    assert [r.k for r in joins.hot_keys(df, "k", share=0.25, min_rows=40).collect()] == [1]
-    assert joins.hot_keys(df, "k", share=0.6, min_rows=0).count() == 0
+    assert sorted(tuple(r) for r in joins.hot_keys(df, "k", rows_per_salt=10).collect()) == [(1, 5), (2, 3)]
+    assert joins.hot_keys(df, "k", rows_per_salt=50).count() == 0
 
 
 def test_fact_by_salted_shuffle_equals_fact_by_broadcast(spark, small_dir):
@@ -172,7 +171,7 @@ def test_fact_by_salted_shuffle_equals_fact_by_broadcast(spark, small_dir):
     wh = Warehouse(spark, small_dir)
     flagged, listings, hosts = (wh.table(t) for t in ("stg_reviews_full_moon", "stg_listings", "stg_hosts"))
     by_broadcast = enrichment.enrich_reviews(flagged, listings, hosts)
-    by_shuffle = enrichment.enrich_reviews(flagged, listings, hosts, broadcast_rows=0, hot_share=0.01, hot_min_rows=0)
+    by_shuffle = enrichment.enrich_reviews(flagged, listings, hosts, broadcast_rows=0, rows_per_salt=2)
     assert by_shuffle.columns == by_broadcast.columns
     assert by_shuffle.exceptAll(by_broadcast).count() == 0
     assert by_broadcast.exceptAll(by_shuffle).count() == 0
@@ -188,7 +187,7 @@ def test_orphan_check_by_salted_shuffle_equals_broadcast(spark, small_dir):
     extra = reviews.limit(50).withColumn("listing_id", F.lit(-1).cast("long"))
     child = reviews.unionByName(extra)
     by_broadcast = quality.check_relationship(child, "listing_id", listings, "listing_id")
-    by_shuffle = quality.check_relationship(child, "listing_id", listings, "listing_id", broadcast_rows=0, hot_min_rows=0)
+    by_shuffle = quality.check_relationship(child, "listing_id", listings, "listing_id", broadcast_rows=0, rows_per_salt=2)
     assert by_broadcast.where(F.col("listing_id") == -1).count() == 50
     assert by_shuffle.exceptAll(by_broadcast).count() == 0
     assert by_broadcast.exceptAll(by_shuffle).count() == 0

@@ -72,7 +72,7 @@ def test_round_half_away_from_zero(spark):
 
 def test_percent_of_zero_total_is_null(spark):
     df = spark.createDataFrame([(1, 4), (0, 0)], "p long, t long")
-    got = [r[0] for r in df.select(X.percent("p", "t")).collect()]
+    got = [r[0] for r in df.select(X.percent("p", "t", 1)).collect()]
     assert got == [25.0, None]
 
 

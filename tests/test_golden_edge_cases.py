@@ -186,3 +186,24 @@ def test_reports(fact):
 def test_clean_listings_parses_thousands(wh):
     prices = {r.listing_id: r.price_usd for r in cleaning.clean_listings(wh.raw("listings")).collect()}
     assert float(prices[10]) == 1200.0 and prices[13] is None
+
+
+def test_host_metrics(wh, fact):
+    got = rows_of(metrics.host_metrics(metrics.host_portfolio(wh.table("stg_listings")), fact).collect())
+    assert got == rows_of(
+        [
+            (1, 2, 1200.0, 4, 3, 1, 0, 75.0),
+            (2, 2, 60.0, 4, 0, 1, 1, 0.0),
+            (3, 1, 25.5, 1, 0, 0, 0, 0.0),
+            (99, 1, 10.0, 0, 0, 0, 0, None),
+        ]
+    )
+
+
+def test_full_moon_effect_by_month(wh):
+    got = metrics.full_moon_effect_by_month(wh.table("stg_reviews_full_moon")).orderBy("month").collect()
+    assert [tuple(r)[:3] for r in got] == [(dt.date(2021, 1, 1), 2, 1), (dt.date(2021, 2, 1), 1, 6)]
+    assert [tuple(r)[3:] for r in got] == [
+        (50.0, 100.0, -50.0),
+        (0.0, pytest.approx(200 / 6), pytest.approx(-200 / 6)),
+    ]

@@ -54,7 +54,7 @@ def test_build_warehouse_counts_each_table(spark, odd_dir, tmp_path):
 
 
 def test_open_gold_table_reads_the_stored_rows(spark, odd_dir):
-    got = jobs.open_gold_table(spark, odd_dir)
+    got = jobs.stored_full_moon_impact(spark, odd_dir)
     assert rows_of(got.collect()) == rows_of(jobs.full_moon_impact(spark, odd_dir).collect())
 
 
