@@ -128,7 +128,7 @@ def learn_labeller(documents: DataFrame, labels: DataFrame, limit: int = TRAININ
         return pd.Series([[np.packbits(r.astype(bool)).tobytes() for r in line_style(t).features] for t in texts])
 
     rows = with_labels(documents, training_labels(labels, "quality", limit)).select(lines("text").alias("f"), "label").collect()
-    unpack = lambda f: np.unpackbits(np.frombuffer(b"".join(f), np.uint8).reshape(len(f), -1), axis=1)
+    unpack = lambda f: np.unpackbits(np.frombuffer(b"".join(f), np.uint8).reshape(len(f), -1), axis=1)
     features = [unpack(r["f"])[:, : len(FEATURES)].astype(float) for r in rows]
     return fit_labeller(features, [CONTENT if r["label"] else BOILERPLATE for r in rows])
 

@@ -43,7 +43,7 @@ def line_style(text: str | None) -> LineStyle:
     kinds = BYTE_CLASSES[raw]
     ends = np.flatnonzero(raw == 10)
     starts = np.concatenate([[0], ends[:-1] + 1])
-    count = lambda mask: np.add.reduceat(mask, starts, dtype=np.int64)
+    count = lambda mask: np.add.reduceat(mask, starts, dtype=np.int64)
     blank = (kinds >> BLANK) & 1
     word_starts = (1 - blank).astype(np.uint8)
     word_starts[1:] &= blank[:-1]

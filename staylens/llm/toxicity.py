@@ -136,7 +136,7 @@ def word_scores(labelled: DataFrame) -> dict[str, float]:
         .agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c"))
     )
     prior = F.lit(PRIOR_DOCUMENTS) * (F.col("t") / toxic + F.col("c") / clean) / 2
-    odds = lambda n, size: F.log((n + prior) / (size + PRIOR_DOCUMENTS - n - prior + 0.5))
+    odds = lambda n, size: F.log((n + prior) / (size + PRIOR_DOCUMENTS - n - prior + 0.5))
     scored = counts.withColumn("score", odds(F.col("t"), toxic) - odds(F.col("c"), clean)).withColumn(
         "z", F.col("score") / F.sqrt(1 / (F.col("t") + prior) + 1 / (F.col("c") + prior))
     )

@@ -106,7 +106,7 @@ def fit_speakers(sequences: list[tuple[np.ndarray, list[int]]], smoothing: float
         np.add.at(change, (states[:-1], states[1:]), 1)
         for k, counts in enumerate(emission):
             np.add.at(counts, (states, features[:, k]), 1)
-    share = lambda x: np.log(x / x.sum(axis=-1, keepdims=True))
+    share = lambda x: np.log(x / x.sum(axis=-1, keepdims=True))
     return SpeakerModel(share(first), share(change), tuple(map(share, emission)))
 
 
@@ -157,7 +157,7 @@ def parse(text: str | None, model: SpeakerModel) -> list[dict[str, str]]:
 
 def render(turns: list[dict[str, str]]) -> str:
     """Turns in the ChatML form. Its delimiters inside a turn are broken up, so the text can be read back."""
-    clean = lambda s: s.replace("<|im_", "<| im_")
+    clean = lambda s: s.replace("<|im_", "<| im_")
     return "".join(f"<|im_start|>{t['role']}\n{clean(t['content'])}<|im_end|>\n" for t in turns)
 
 

@@ -119,8 +119,8 @@ def nearest_vectors(
     points, asked = usable_vectors(embeddings), usable_vectors(queries)
     shards = max(1, math.ceil(points.count() / shard_rows))
     groups = max(1, math.ceil(asked.count() / query_rows))
-    deal = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
-    everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    deal = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
+    everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     points = points.select("*", deal(shards, 1).alias("shard"), everywhere(groups).alias("block"))
     asked = asked.select("*", everywhere(shards).alias("shard"), deal(groups, 2).alias("block"))
 
