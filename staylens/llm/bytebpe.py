@@ -37,6 +37,8 @@ LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 # Chunks kept per worker, about 150 MB, and the longest chunk worth keeping.
 KEPT_CHUNKS = 600_000
 KEPT_LENGTH = 48
+# Pieces up to this many bytes are encoded by merging.
+SHORT_PIECE = 200
 
 
 def chunks(text: str) -> list[str]:
@@ -64,7 +66,6 @@ class PrefixCounter:
         }
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.ranks = {(self.raw(a, symbols), self.raw(b, symbols)): i for i, (a, b) in enumerate(merges)}
-        self.longest = max(map(len, self.ids))
         # Every ending of a token: a search for the tokens that end somewhere stops at the first miss.
         self.endings = {token[i:] for token in self.ids for i in range(len(token))}
         self.special = special
@@ -78,12 +79,17 @@ class PrefixCounter:
 
     def merge(self, data: bytes) -> list[bytes]:
         """Plain BPE: join the neighbouring pair of lowest rank until none is left."""
+        rank, none = self.ranks.get, len(self.ranks)
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == len(self.ranks):
-                break
+        ranks = [rank(pair, none) for pair in zip(parts, parts[1:], strict=False)]
+        while ranks and (lowest := min(ranks)) < none:
+            at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at < len(ranks):
+                ranks[at] = rank((parts[at], parts[at + 1]), none)
+            if at:
+                ranks[at - 1] = rank((parts[at - 1], parts[at]), none)
         return parts
 
     def fits(self, before: bytes, token: bytes) -> bool:
@@ -114,20 +120,9 @@ class PrefixCounter:
         return counts, last
 
     def encode_piece(self, data: bytes) -> list[bytes]:
-        """The tokens of one piece: longest matches if they fit each other, else by the scan of its prefixes."""
-        out: list[bytes] = []
-        before, start = b"", 0
-        while start < len(data):
-            end = min(len(data), start + self.longest)
-            while data[start:end] not in self.ids:
-                end -= 1
-            token = data[start:end]
-            if not (self.stable.get((before, token)) or self.fits(before, token)):
-                break
-            out.append(token)
-            before, start = token, end
-        else:
-            return out
+        """The tokens of one piece: by merging, or by the scan of its prefixes, whose time is linear, if it is long."""
+        if len(data) <= SHORT_PIECE:
+            return self.merge(data)
         last = self.scan(data)[1]
         out, end = [], len(data)
         while end:
