@@ -1,16 +1,17 @@
-"""Byte-level BPE: chunks that encode independently, and exact token counts of every prefix.
+"""Byte-level BPE: the ids of whole texts, and exact token counts of every prefix.
 
 A byte-level BPE tokenizer first splits a text by a pattern whose pieces never
 run from a non-blank character into a blank one. A text can therefore be cut
-before every run of blanks, each chunk encoded alone and the results joined:
-the ids are those of the whole text. Natural text repeats its chunks, so each
-worker keeps what it has worked out for them.
+before every run of blanks and each chunk counted alone: the counts add up to
+that of the whole text. Natural text repeats its chunks, so each worker keeps
+what it has worked out for them.
 
 The number of tokens of every prefix comes from dynamic programming. A
 tokenization is the one BPE gives exactly when each two neighbouring tokens
 are what BPE gives for their joined bytes. The last token of a prefix is thus
 the one token ending there that fits the last token of the prefix before it,
-and the count is that prefix's count plus one.
+and the count is that prefix's count plus one. What is known of one word serves
+all words that begin like it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ import json
 import re
 from itertools import accumulate
 
+import numpy as np
 import regex
+import tiktoken
+from tokenizers import Tokenizer
 
 # Unicode white space, as the tokenizers' split pattern understands \s.
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -33,12 +37,14 @@ LEADING_BLANKS = re.compile(f"[{BLANK}]*")
 PIECES = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{BLANK}\p{{L}}\p{{N}}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+"
 )
+# The same pattern as Rust libraries read it.
+RUST_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 # Chunks kept per worker, about 150 MB, and the longest chunk worth keeping.
 KEPT_CHUNKS = 600_000
 KEPT_LENGTH = 48
-# Pieces up to this many bytes are encoded by merging.
-SHORT_PIECE = 200
+# Beginnings of words kept per worker, about 150 MB.
+KEPT_BEGINNINGS = 800_000
 
 
 def chunks(text: str) -> list[str]:
@@ -53,29 +59,74 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class Vocabulary:
+    """The tokens of a byte-level ``tokenizers`` JSON file, as bytes."""
+
+    def __init__(self, spec: str):
+        """``spec`` is the text of the file."""
+        content = json.loads(spec)
+        model, symbols = content["model"], byte_symbols()
+        raw = lambda token: bytes(symbols[c] for c in token)
+        self.special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
+        self.ids = {raw(token): i for token, i in model["vocab"].items() if token not in self.special}
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        self.merges = [(raw(a), raw(b)) for a, b in merges]
+
+
+class Encoder:
+    """The ids of whole texts, special strings included."""
+
+    def __init__(self, spec: str):
+        vocabulary = Vocabulary(spec)
+        merged = [vocabulary.ids[a + b] for a, b in vocabulary.merges]
+        if any(a >= b for a, b in zip(merged, merged[1:], strict=False)):
+            raise ValueError("the vocabulary does not list its tokens in the order of its merges")
+        self.spec = spec
+        self.fast = tiktoken.Encoding(
+            "byte-level", pat_str=RUST_PIECES, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.special
+        )
+
+    def encode(self, text: str) -> bytes:
+        """Little-endian unsigned 32-bit ids."""
+        try:
+            ids = self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern matcher refuses runs of about a million blanks
+            ids = np.array(Tokenizer.from_str(self.spec).encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4").tobytes()
+
+
+class ChunkTotals(dict[str, int]):
+    """Tokens of each chunk, counted when first asked for."""
+
+    def __init__(self, counter: PrefixCounter):
+        super().__init__()
+        self.counter = counter
+
+    def __missing__(self, chunk: str) -> int:
+        total = sum([self.counter.piece(p.encode("utf-8"))[-1] for p in PIECES.findall(chunk)])
+        if len(chunk) <= KEPT_LENGTH:
+            if len(self) >= KEPT_CHUNKS:
+                self.clear()
+                self.counter.stable.clear()
+            self[chunk] = total
+        return total
+
+
 class PrefixCounter:
     """Exact token counts of all prefixes of a text, for one byte-level BPE vocabulary."""
 
     def __init__(self, spec: str):
         """``spec`` is the text of a ``tokenizers`` JSON file."""
-        model = json.loads(spec)["model"]
-        symbols = byte_symbols()
-        special = {t["content"]: t["id"] for t in json.loads(spec).get("added_tokens", [])}
-        self.ids = {
-            bytes(symbols[c] for c in token): i for token, i in model["vocab"].items() if token not in special
-        }
-        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.ranks = {(self.raw(a, symbols), self.raw(b, symbols)): i for i, (a, b) in enumerate(merges)}
+        vocabulary = Vocabulary(spec)
+        self.ids, self.special = vocabulary.ids, vocabulary.special
+        self.ranks = {pair: i for i, pair in enumerate(vocabulary.merges)}
         # Every ending of a token: a search for the tokens that end somewhere stops at the first miss.
         self.endings = {token[i:] for token in self.ids for i in range(len(token))}
-        self.special = special
         self.stable: dict[tuple[bytes, bytes], bool] = {}
         self.kept: dict[str, list[int]] = {}
-        self.encoded: dict[str, bytes] = {}
-
-    @staticmethod
-    def raw(token: str, symbols: dict[str, int]) -> bytes:
-        return bytes(symbols[c] for c in token)
+        self.totals = ChunkTotals(self)
+        # Counts and last tokens of a word that begins so.
+        self.begun: dict[bytes, tuple[list[int], list[bytes]]] = {}
 
     def merge(self, data: bytes) -> list[bytes]:
         """Plain BPE: join the neighbouring pair of lowest rank until none is left."""
@@ -94,62 +145,41 @@ class PrefixCounter:
 
     def fits(self, before: bytes, token: bytes) -> bool:
         """Whether BPE leaves ``before`` and ``token`` as they are when they stand together."""
-        key = (before, token)
-        known = self.stable.get(key)
-        if known is None:
-            known = self.stable[key] = self.merge(before + token) == ([before, token] if before else [token])
-        return known
+        fits = self.merge(before + token) == ([before, token] if before else [token])
+        self.stable[before, token] = fits
+        return fits
 
     def piece(self, data: bytes) -> list[int]:
         """Token counts after 0, 1, ... bytes of one piece of the split pattern."""
-        return self.scan(data)[0]
-
-    def scan(self, data: bytes) -> tuple[list[int], list[bytes]]:
-        """The token count and the last token of every prefix of one piece."""
-        counts, last = [0], [b""]
+        counts, last, begun = [0], [b""], self.begun
+        keep = len(data) <= KEPT_LENGTH
+        if keep:
+            for known in range(len(data), 0, -1):
+                if found := begun.get(data[:known]):
+                    counts = found[0][: known + 1]
+                    if known == len(data):
+                        return counts
+                    last = found[1][: known + 1]
+                    break
+            if len(begun) >= KEPT_BEGINNINGS:
+                begun.clear()
         ids, endings, stable = self.ids, self.endings, self.stable
-        for end in range(1, len(data) + 1):
+        own = counts, last
+        for end in range(len(counts), len(data) + 1):
             for start in range(end - 1, -1, -1):
                 token = data[start:end]
-                if token not in endings:
+                if token in ids:
+                    before = last[start]
+                    fits = stable.get((before, token))
+                    if fits or (fits is None and self.fits(before, token)):
+                        counts.append(counts[start] + 1)
+                        last.append(token)
+                        break
+                elif token not in endings:
                     raise ValueError(f"the vocabulary cannot encode {data!r}")
-                if token in ids and (stable.get((last[start], token)) or self.fits(last[start], token)):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
-        return counts, last
-
-    def encode_piece(self, data: bytes) -> list[bytes]:
-        """The tokens of one piece: by merging, or by the scan of its prefixes, whose time is linear, if it is long."""
-        if len(data) <= SHORT_PIECE:
-            return self.merge(data)
-        last = self.scan(data)[1]
-        out, end = [], len(data)
-        while end:
-            out.append(last[end])
-            end -= len(last[end])
-        return out[::-1]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of the whole text as little-endian unsigned 32-bit numbers."""
-        out: list[bytes] = []
-        known = self.encoded
-        for part in self.parts(text):
-            if part in self.special:
-                out.append(self.special[part].to_bytes(4, "little"))
-                continue
-            for c in chunks(part):
-                found = known.get(c)
-                if found is None:
-                    tokens = [t for piece in PIECES.findall(c) for t in self.encode_piece(piece.encode("utf-8"))]
-                    found = b"".join([self.ids[t].to_bytes(4, "little") for t in tokens])
-                    if len(c) <= KEPT_LENGTH:
-                        if len(known) >= KEPT_CHUNKS:
-                            known.clear()
-                            self.stable.clear()
-                        known[c] = found
-                out.append(found)
-        return b"".join(out)
+            if keep:
+                begun[data[:end]] = own
+        return counts
 
     def characters(self, piece: str) -> list[int]:
         """Token counts after 1, 2, ... characters of one piece."""
@@ -190,9 +220,9 @@ class PrefixCounter:
         return [p for p in regex.split(f"({pattern})", text) if p]
 
     def total(self, text: str) -> int:
-        """Tokens of the whole text."""
+        """Tokens of the whole text: the last counts of its pieces."""
         return sum(
-            1 if part in self.special else sum(self.chunk(c)[-1] for c in chunks(part)) for part in self.parts(text)
+            1 if part in self.special else sum(map(self.totals.__getitem__, chunks(part))) for part in self.parts(text)
         )
 
     def prefixes(self, text: str) -> list[int]:

@@ -17,13 +17,15 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.tokens import counter, share_vocabulary
+from staylens.llm.bytebpe import Encoder
+from staylens.llm.tokens import share_vocabulary
 from staylens.session import shared_dir
 
 CAPACITY = 1024
@@ -34,6 +36,12 @@ BUCKETS = 128
 ID_BYTES = 4
 
 
+@lru_cache(maxsize=2)
+def encoder(spec: str) -> Encoder:
+    """One encoder per worker process and vocabulary."""
+    return Encoder(spec)
+
+
 def token_pieces(
     documents: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID, folder: str | None = None
 ) -> DataFrame:
@@ -48,7 +56,7 @@ def token_pieces(
 
     @F.pandas_udf("array<array<long>>")
     def cut(texts: pd.Series) -> pd.Series:
-        bpe = counter(shared.value)
+        bpe = encoder(shared.value)
         return pd.Series([cut_ids(bpe.encode(t or "") + end, capacity) for t in texts])
 
     return documents.select(
