@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from staylens.llm import packing, tokens
+from staylens.llm.bytebpe import Encoder
 from tests.llm.support import documents, prose
 
 # Made-up texts that meet every alternative of the split pattern.
@@ -58,6 +59,12 @@ def test_counts_of_every_prefix_match_the_library(spark, library):
         assert row["first_ten"] == len(ids(library, text[:10]))
 
 
+def test_very_long_runs_encode_like_the_library(library):
+    encoder = Encoder(tokens.read_vocabulary())
+    for text in (" " * 1_500_000 + "x", "ab" * 100_000, "!?" * 100_000):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids(library, text)
+
+
 def test_packed_documents_can_be_read_back(spark, library):
     texts = [*ODD_TEXTS, *(prose(i, 30 + 40 * i) for i in range(60)), prose(7, 6000)] + [prose(1, 50)] * 40
     table = documents(spark, list(enumerate(texts))).selectExpr("*", "1 as length", "2 as offset")
