@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.texts import held_out, training_labels, with_labels
+from staylens.session import shared_dir
 
 LETTERS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (5, 4)
@@ -188,7 +189,9 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAININ
         return pd.Series([signature(t) for t in texts], dtype="int64")
 
     different = with_labels(documents, chosen).withColumn("copy_of", copy_of("text")).dropDuplicates(["label", "copy_of"])
-    labelled = different.withColumn("part", F.pmod(F.xxhash64("copy_of"), F.lit(3)))
+    # Written once: the sample is read several times, and which of the copies stays must not change between.
+    shared_dir(documents.sparkSession)
+    labelled = different.withColumn("part", F.pmod(F.xxhash64("copy_of"), F.lit(3))).checkpoint()
     model = ToxicityModel(word_scores(labelled.where("part > 0")))
 
     @F.pandas_udf("n long, s array<double>")
