@@ -62,6 +62,41 @@ def check_relationship(
     return sized_join(kept, keys, col, "_parent_key", "left_anti", broadcast_rows, rows_per_salt=rows_per_salt)
 
 
+def reconcile_review_rows(
+    raw: DataFrame, reviews: DataFrame, flagged: DataFrame, listings: DataFrame, fact: DataFrame
+) -> DataFrame:
+    """What becomes of every raw review row on its way to the fact table: seven stages.
+
+    ``row_count`` is negative where rows are lost; the first six values add up
+    to the last. Joins that multiply rows are not repeated: reviews and
+    listing rows are counted per listing, and the two counts multiplied.
+    """
+    total = F.count(F.lit(1))
+    per_listing = flagged.groupBy("listing_id").agg(total.alias("_reviews"))
+    copies = listings.groupBy(F.col("listing_id").alias("_id")).agg(total.alias("_rows"))
+    matched = per_listing.join(copies, F.col("listing_id") == F.col("_id"), "left")
+    listed = F.coalesce(F.sum(F.col("_reviews") * F.coalesce("_rows", F.lit(1))), F.lit(0))
+    missing = F.count_if(F.col("listing_id").isNull() | F.col("date").isNull())
+    counts = raw.agg(total.alias("raw"), missing.alias("missing")).select(
+        "*",
+        reviews.agg(total).scalar().alias("clean"),
+        flagged.agg(total).scalar().alias("flagged"),
+        matched.agg(listed).scalar().alias("listed"),
+        fact.agg(total).scalar().alias("fact"),
+    )
+    stages = {
+        "raw": F.col("raw"),
+        "missing_key": -F.col("missing"),
+        "duplicates": F.col("clean") - F.col("raw") + F.col("missing"),
+        "calendar_repeats": F.col("flagged") - F.col("clean"),
+        "listing_repeats": F.col("listed") - F.col("flagged"),
+        "host_repeats": F.col("fact") - F.col("listed"),
+        "fact": F.col("fact"),
+    }
+    rows = [F.struct(F.lit(name).alias("stage"), n.alias("row_count")) for name, n in stages.items()]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 @dataclass(frozen=True)
 class Check:
     table: str
@@ -91,8 +126,6 @@ DECLARED_CHECKS: tuple[Check, ...] = (
     Check("stg_reviews_full_moon", "is_full_moon", "accepted_values", FLAG_VALUES),
 )
 
-_REPORT_SCHEMA = "table_name string, column_name string, check_name string, failures bigint"
-
 
 def _row(check: Check, failures) -> list:
     return [
@@ -113,12 +146,8 @@ def _scan_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
         else:
             invalid = F.when(col.isNotNull() & ~col.isin(list(c.values)), col)
             aggs.append(F.count_distinct(invalid).alias(f"_f{i}"))
-    counts = df.agg(*aggs)
-    parts = [counts.select(*_row(c, F.col(f"_f{i}"))) for i, c in enumerate(checks)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = [F.struct(*_row(c, F.col(f"_f{i}"))) for i, c in enumerate(checks)]
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:

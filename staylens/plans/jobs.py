@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import filters, quality, reports, sentiment_model, statistics, summaries
+from staylens.operators import filters, histories, quality, reports, sentiment_model, statistics, summaries
 from staylens.operators.cleaning import clean_reviews as _clean_reviews
 from staylens.operators.cleaning import new_review_rows
 from staylens.operators.metrics import (
@@ -28,6 +28,10 @@ from staylens.sources.store import TableStore
 from staylens.streaming import reviews as streams
 
 
+# The tables that a source delivers as CSV files.
+CSV_EXPORTS = ("full_moon_dates", "hosts", "listings", "reviews")
+
+
 def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
@@ -56,6 +60,17 @@ def read_raw_calendar(spark: SparkSession, root: str) -> DataFrame:
     return raw.raw_calendar(spark, root)
 
 
+def load_csv_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Load a source's four CSV exports into stored tables and return the reviews.
+
+    Quoted line breaks keep Spark from splitting a CSV file, so each export is
+    read once; later jobs read the stored Parquet copy in parallel.
+    """
+    wh = Warehouse(spark, root, fmt="csv")
+    tables = {name: wh.store.publish(wh.raw(name), f"raw_{name}") for name in CSV_EXPORTS}
+    return tables["reviews"]
+
+
 # -- silver and gold tables ------------------------------------------------------
 
 
@@ -101,6 +116,39 @@ def full_moon_effect_by_month(spark: SparkSession, root: str) -> DataFrame:
     return _full_moon_effect_by_month(_wh(spark, root).table("stg_reviews_full_moon"))
 
 
+def full_moon_effect_within_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The full-moon effect among reviews of the same listing and month."""
+    return histories.full_moon_effect_within_listings(_wh(spark, root).table("stg_reviews_full_moon"))
+
+
+def lunar_cycle_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The positive share by days since the last full moon."""
+    wh = _wh(spark, root)
+    return histories.lunar_cycle_profile(wh.table("stg_reviews"), wh.table("stg_full_moon_dates"))
+
+
+def listing_quality_change(spark: SparkSession, root: str) -> DataFrame:
+    """Listings whose positive share rose or fell over the last year."""
+    return histories.listing_quality_change(_wh(spark, root).table("stg_reviews"))
+
+
+def sentiment_words(spark: SparkSession, root: str) -> DataFrame:
+    """What guests praise and complain about: each word's reviews by sentiment."""
+    return histories.sentiment_words(_wh(spark, root).table("stg_reviews"))
+
+
+def listing_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a nightly price, from earlier snapshots and the current listings."""
+    wh = _wh(spark, root)
+    prices = [histories.snapshot_prices(wh.raw(name)) for name in ("listing_snapshots", "listings")]
+    return histories.listing_price_history(prices[0].unionByName(prices[1]))
+
+
+def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per guest account, to find heavy reviewers who skew the sentiment shares."""
+    return histories.reviewer_activity(_wh(spark, root).raw("guest_reviews"))
+
+
 def full_moon_impact(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).build("gold_full_moon_impact")
 
@@ -272,6 +320,13 @@ def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_relationship(wh.table("stg_reviews"), "listing_id", wh.table("stg_listings"), "listing_id")
 
 
+def reconcile_review_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Account for every raw review row: dropped, merged or multiplied."""
+    wh = _wh(spark, root)
+    names = ("stg_reviews", "stg_reviews_full_moon", "stg_listings", "gold_reviews_enriched")
+    return quality.reconcile_review_rows(wh.raw("reviews"), *map(wh.table, names))
+
+
 # -- approximate and statistical summaries ------------------------------------------------
 
 

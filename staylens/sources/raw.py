@@ -56,6 +56,22 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ]
     ),
     "full_moon_dates": StructType([StructField("full_moon_date", StringType())]),
+    "listing_snapshots": StructType(
+        [
+            StructField("id", LongType()),
+            StructField("price", StringType()),
+            StructField("updated_at", StringType()),
+        ]
+    ),
+    "guest_reviews": StructType(
+        [
+            StructField("reviewer_id", LongType()),
+            StructField("listing_id", LongType()),
+            StructField("date", StringType()),
+            StructField("reviewer_name", StringType()),
+            StructField("sentiment", StringType()),
+        ]
+    ),
 }
 
 DEFAULT_TEMPLATE = "{root}/{name}.{ext}"
