@@ -9,8 +9,9 @@ source's words come nearest its target.
 
 The random numbers are hashes of the document ids, so reruns agree. Where the
 ranking of a source is cut is found without sorting it: word sums per slice
-of the ranking show the slice in which the target is met, and only that slice
-is sorted.
+of the ranking show the slice in which the target is met, sums of finer slices
+narrow it down, and only the last slice, about a millionth of the source, is
+sorted.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from staylens.session import shared_dir
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
-SLICES = 65_536
+# The order is cut into so many slices, and the one that meets the target into finer ones.
+SLICES = (1_024, 1_048_576)
 # Per-source targets are broadcast up to this many sources (about 10 MB).
 BROADCAST_SOURCES = 100_000
 SEED = 20_011
@@ -116,7 +118,6 @@ def mix_copies(
     )
     shared_dir(documents.sparkSession)
     sized = sized.checkpoint()  # small, and read several times
-    targets, cuts = _targets_and_cuts(sized, weights, share, max_copies)
     return _with_copies(sized, *_targets_and_cuts(sized, weights, share, max_copies)).select(
         "doc_id",
         "size",
@@ -130,41 +131,53 @@ def mix_copies(
 def _targets_and_cuts(
     sized: DataFrame, weights: Sequence[float], share: float, max_copies: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The per-source targets, and the last place of each source's order that is taken."""
+    """The per-source targets, and the first place of each source's order that is not taken."""
     totals = sized.groupBy("__source").agg(F.sum("size").alias("source_size"))
     targets = mix_targets(totals, weights, share, max_copies).checkpoint()
     wanted = F.col("__target") - F.col("__certain") * F.col("__source_size")
-    sliced = (
+    near = (
         _ranked(sized, targets)
         .where(F.col("__order").isNotNull())
-        .select("__source", "doc_id", "size", "__order", wanted.alias("wanted"))
-        .withColumn("slice", F.floor(F.col("__order") * SLICES))
-    )
-    sums = sliced.groupBy("__source", "slice").agg(F.sum("size").alias("words"), F.max("wanted").alias("wanted"))
-    through = F.sum("words").over(Window.partitionBy("__source").orderBy("slice"))
-    crossing = (
-        sums.withColumn("below", through - F.col("words"))
-        .where(F.col("below") + F.col("words") >= F.col("wanted"))
-        .groupBy("__source")
-        .agg(F.min(F.struct("slice", "below")).alias("first"))
-        .select("__source", "first.*")
+        .select("__source", "doc_id", "size", "__order", wanted.alias("wanted"), F.lit(0).cast("long").alias("below"))
     )
+    for slices in SLICES:
+        near = _crossing_slice(near, slices)
     # A document is taken if at least half of it lies below the wanted words.
     inside = Window.partitionBy("__source").orderBy("__order", "doc_id")
     cuts = (
-        sliced.join(crossing, ["__source", "slice"])
-        .withColumn("middle", F.col("below") + F.sum("size").over(inside) - F.col("size") / 2)
+        near.withColumn("middle", F.col("below") + F.sum("size").over(inside) - F.col("size") / 2)
         .groupBy("__source", "slice")
-        .agg(F.max(F.when(F.col("middle") <= F.col("wanted"), F.col("__order"))).alias("last"))
-        # Without one in the slice, the documents before the slice are taken.
-        .select("__source", F.coalesce("last", F.col("slice") / SLICES - F.lit(1e-12)).alias("__cut"))
+        .agg(F.min(F.when(F.col("middle") > F.col("wanted"), F.col("__order"))).alias("first"))
+        # Without one in the slice, the first document after it is left out.
+        .select("__source", F.coalesce("first", (F.col("slice") + 1) / SLICES[-1]).alias("__cut"))
     )
     return targets, cuts.checkpoint()
 
 
+def _crossing_slice(rows: DataFrame, slices: int) -> DataFrame:
+    """The rows of each source in the slice of its order where ``wanted`` words are met.
+
+    ``below`` counts the source's words before that slice. Sources that never
+    reach their ``wanted`` words have no rows.
+    """
+    sliced = rows.withColumn("slice", F.floor(F.col("__order") * slices))
+    sums = sliced.groupBy("__source", "slice").agg(
+        F.sum("size").alias("words"), F.max("wanted").alias("wanted"), F.max("below").alias("below")
+    )
+    through = F.col("below") + F.sum("words").over(Window.partitionBy("__source").orderBy("slice"))
+    first = (
+        sums.withColumn("through", through)
+        .where(F.col("through") >= F.col("wanted"))
+        .groupBy("__source")
+        .agg(F.min(F.struct("slice", (F.col("through") - F.col("words")).alias("below"))).alias("first"))
+        .select("__source", "first.*")
+    )
+    return sliced.drop("below").join(first, ["__source", "slice"])
+
+
 def _with_copies(documents: DataFrame, targets: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Documents with ``__copies``: the certain ones, and one more up to the cut of the source's order."""
-    extra = F.col("__order").isNotNull() & (F.col("__order") <= F.coalesce("__cut", F.lit(1.0)))
+    """Documents with ``__copies``: the certain ones, and one more before the cut of the source's order."""
+    extra = F.col("__order").isNotNull() & (F.col("__order") < F.coalesce("__cut", F.lit(2.0)))
     small = cuts.count() <= BROADCAST_SOURCES
     return (
         _ranked(documents, targets)
