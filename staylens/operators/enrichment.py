@@ -78,13 +78,15 @@ def enrich_reviews(
     hosts: DataFrame,
     broadcast_rows: int = DIMENSION_BROADCAST_ROWS,
     rows_per_salt: int = ROWS_PER_SALT,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """The review fact table: flagged reviews with listing and host columns.
 
     Both joins go through :func:`~staylens.operators.joins.sized_join`: a
-    side too large to broadcast is joined by shuffle, and in a batch job the
-    rows of hot listings (or of hosts owning many listings) are spread over
-    several tasks.
+    side too large to broadcast is joined by shuffle, and the rows of hot
+    listings (or of hosts owning many listings) are spread over several tasks.
+    For a stream the hot listings are those of ``counted``, a table with a
+    ``listing_id`` column.
 
     Left joins, so a review without a listing (or a listing without a host)
     is kept once with NULLs; repeated listing or host ids multiply rows.
@@ -92,7 +94,7 @@ def enrich_reviews(
     """
     dim = listing_dimension(listings, hosts, broadcast_rows, rows_per_salt)
     dim = dim.withColumnRenamed("listing_id", "_listing_id")
-    joined = sized_join(flagged, dim, "listing_id", "_listing_id", "left", broadcast_rows, rows_per_salt)
+    joined = sized_join(flagged, dim, "listing_id", "_listing_id", "left", broadcast_rows, rows_per_salt, counted)
     return joined.select(
         *[flagged[c] for c in (*REVIEW_COLUMNS, "is_full_moon")],
         "listing_name",

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from staylens.session import shared_dir
+
 # Largest estimated size of any broadcast side, in bytes.
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 # Rows of one key that a shuffle partition should hold at most. A key with more
@@ -91,18 +93,25 @@ def sized_join(
     how: str = "left",
     broadcast_rows: int = 2_000_000,
     rows_per_salt: int = ROWS_PER_SALT,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join on one key, choosing the strategy from measured sizes.
 
     ``right`` is broadcast when :func:`fits_broadcast` says it is small.
-    Otherwise a batch join shuffles, with the hot keys of ``left`` salted
-    (:func:`salted_join`). A streaming ``left`` cannot be counted in advance
-    and joins by plain shuffle, where one key's rows of a batch meet in one task.
+    Otherwise the join shuffles, with the hot keys of ``left`` salted
+    (:func:`salted_join`). A streaming ``left`` cannot be counted itself: its
+    hot keys are found once, in ``counted``, a table with the key column of
+    rows like those that arrive. Without one it joins by plain shuffle, where
+    one key's rows of a batch meet in one task.
     """
     if fits_broadcast(right, broadcast_rows):
         small = F.broadcast(right)
         return left.join(small, left[left_key] == small[right_key], how)
     if left.isStreaming:
-        return left.join(right, left[left_key] == right[right_key], how)
-    hot = hot_keys(left, left_key, rows_per_salt)
+        if counted is None:
+            return left.join(right, left[left_key] == right[right_key], how)
+        shared_dir(left.sparkSession)
+        hot = hot_keys(counted, left_key, rows_per_salt).checkpoint()  # not counted again for each batch
+    else:
+        hot = hot_keys(left, left_key, rows_per_salt)
     return salted_join(left, right, left_key, right_key, hot, how)

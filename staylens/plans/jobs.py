@@ -432,7 +432,7 @@ def stream_review_fact(spark: SparkSession, root: str) -> DataFrame:
     wh, stream = _stream_inputs(spark, root)
     where = streams.StreamLocation(wh.area("streams"), "review_fact")
     fact = streams.review_fact_stream(
-        stream, wh.table("stg_listings"), wh.table("stg_hosts"), wh.table("stg_full_moon_dates")
+        stream, wh.table("stg_listings"), wh.table("stg_hosts"), wh.table("stg_full_moon_dates"), wh.raw("reviews")
     )
     _run(streams.start_append(fact, where))
     return streams.read_appended(spark, where)
@@ -450,7 +450,7 @@ def stream_monthly_reviews(spark: SparkSession, root: str) -> DataFrame:
     wh, stream = _stream_inputs(spark, root)
     where = streams.StreamLocation(wh.area("streams"), "monthly_reviews")
     counts = streams.monthly_counts_stream(
-        stream, wh.table("stg_listings"), wh.table("stg_hosts"), wh.table("stg_full_moon_dates")
+        stream, wh.table("stg_listings"), wh.table("stg_hosts"), wh.table("stg_full_moon_dates"), wh.raw("reviews")
     )
     _run(streams.start_changelog(spark, counts, where))
     return streams.read_changelog(spark, where, ("month",))

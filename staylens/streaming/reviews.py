@@ -51,6 +51,9 @@ from staylens.operators.metrics import sentiment_counts
 from staylens.sources.raw import RAW_SCHEMAS
 from staylens.sources.store import TableStore
 
+# Most bytes of landed files that one micro-batch takes in, so that a failure
+# repeats one batch and not a whole backlog. A larger file is a batch of its own.
+BATCH_BYTES = 256 * 1024**3
 ROW_DIGEST = "_row_digest"
 BATCH_ID = "_batch_id"
 
@@ -64,6 +67,8 @@ def review_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     reader = spark.readStream.schema(RAW_SCHEMAS["reviews"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -79,15 +84,23 @@ def unseen_reviews(raw_stream: DataFrame) -> DataFrame:
     return rows.dropDuplicates([ROW_DIGEST]).drop(ROW_DIGEST)
 
 
-def review_fact_stream(raw_stream: DataFrame, listings: DataFrame, hosts: DataFrame, calendar: DataFrame) -> DataFrame:
+def review_fact_stream(
+    raw_stream: DataFrame,
+    listings: DataFrame,
+    hosts: DataFrame,
+    calendar: DataFrame,
+    landed: DataFrame | None = None,
+) -> DataFrame:
     """The fact table's rows as the reviews arrive.
 
     Listings, hosts and the calendar are fixed tables joined to each
     micro-batch (stream-static left joins), so the output rows are those of
-    the batch fact table.
+    the batch fact table. ``landed`` holds the raw reviews that have arrived
+    so far; hot listings are counted in it when the listings are too large to
+    broadcast.
     """
     flagged = flag_calendar_days(unseen_reviews(raw_stream), calendar)
-    return enrich_reviews(flagged, listings, hosts).select(*FACT_COLUMNS)
+    return enrich_reviews(flagged, listings, hosts, counted=landed).select(*FACT_COLUMNS)
 
 
 def listing_sentiment_stream(raw_stream: DataFrame) -> DataFrame:
@@ -101,9 +114,15 @@ def full_moon_counts_stream(raw_stream: DataFrame, calendar: DataFrame) -> DataF
     return flagged.groupBy("is_full_moon").agg(*sentiment_counts())
 
 
-def monthly_counts_stream(raw_stream: DataFrame, listings: DataFrame, hosts: DataFrame, calendar: DataFrame) -> DataFrame:
+def monthly_counts_stream(
+    raw_stream: DataFrame,
+    listings: DataFrame,
+    hosts: DataFrame,
+    calendar: DataFrame,
+    landed: DataFrame | None = None,
+) -> DataFrame:
     """Running fact-row counts per month of review_date; late rows update old months."""
-    fact = review_fact_stream(raw_stream, listings, hosts, calendar)
+    fact = review_fact_stream(raw_stream, listings, hosts, calendar, landed)
     return fact.groupBy(month_start("review_date").alias("month")).agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
