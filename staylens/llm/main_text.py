@@ -6,12 +6,14 @@ menus, notices and buttons stand on paths with short text and few marks. Each
 path gets a ratio of text length and one of punctuation per block. The ratios
 are smoothed over paths with the same parent, so that a short heading is
 judged with the paragraphs beside it, fused into one value and compared with
-the best path of the page. Whatever lies in the element that holds the chosen
-paths belongs to the article, unless its tags or names say otherwise.
+the best path of the page. Whatever lies in the element that holds all chosen
+paths belongs to the article, unless its tags or names say otherwise. So does
+the headline above that element, with what stands between them.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from html import unescape
@@ -49,6 +51,7 @@ NOT_ARTICLE_NAMES = frozenset(
     " footer form header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related"
     " replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 KEPT_SHARE_OF_BEST = 0.25
 # An element with this share of the page's text is no side matter, whatever its names say.
 MAIN_SHARE = 0.5
@@ -126,6 +129,31 @@ def side_matter(path: tuple[str, ...], inside: dict[tuple[str, ...], int], total
     return False
 
 
+def article_element(chosen: list[tuple[str, ...]]) -> tuple[str, ...]:
+    """The path of the innermost element around all chosen blocks, or of the article or main element around that."""
+    root = chosen[0][:-1] if len(chosen) == 1 else tuple(os.path.commonprefix(chosen))
+    tags = [entry.split(".")[0] for entry in root]
+    for tag in ("article", "main"):
+        if tag in tags:
+            return root[: tags.index(tag) + 1]
+    return root
+
+
+def headline_start(usable: list[tuple[tuple[str, ...], str, int]], first: int) -> tuple[list[int], int]:
+    """The headings above block ``first`` in the page's outline, and where the text under the nearest one begins.
+
+    A heading covers what follows until the next one of its own or a higher rank.
+    """
+    ranks = [min((HEADINGS.index(t) for e in path if (t := e.split(".")[0]) in HEADINGS), default=None) for path, _, _ in usable[: first + 1]]
+    lowest = len(HEADINGS) if ranks[first] is None else ranks[first]
+    above = []
+    for i in range(first - 1, -1, -1):
+        if ranks[i] is not None and ranks[i] < lowest:
+            lowest = ranks[i]
+            above.append(i)
+    return above, above[0] if above else first
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line; empty for a null page or one without text."""
     found = blocks(html or "")
@@ -149,14 +177,16 @@ def main_text(html: str | None) -> str:
         family[path[:-1]][1] += length
     fused = {path: family[path[:-1]][0] / family[path[:-1]][1] for path in sums}
     best = max(fused.values())
-    # Long text decides between families of like ratio.
     chosen = [p for p, value in fused.items() if value >= KEPT_SHARE_OF_BEST * best]
-    top = max(chosen, key=lambda p: (family[p[:-1]][1] * fused[p], p))
-    root = top[:-1]
-    weight = sum(sums[p][0] for p in chosen)
-    while root and sum(sums[p][0] for p in chosen if p[: len(root)] == root) < 0.7 * weight:
-        root = root[:-1]
-    kept = [text for path, text, links in usable if path[: len(root)] == root and (links < 0.8 * len(text) or path in chosen)]
+    root = article_element(chosen)
+    first = next(i for i, (path, _, _) in enumerate(usable) if path[: len(root)] == root)
+    headings, start = headline_start(usable, first)
+    kept = [
+        text
+        for i, (path, text, links) in enumerate(usable)
+        if i in headings
+        or (start <= i < first or path[: len(root)] == root) and (links < 0.8 * len(text) or path in chosen)
+    ]
     return "\n".join(kept)
 
 
