@@ -45,7 +45,10 @@ ENDS = {
     "th": {"td", "th"},
     "option": {"option"},
 }
-NOT_ARTICLE_TAGS = frozenset("nav footer aside form button select option fieldset menu dialog head".split())
+CONTROLS = frozenset("button select option".split())
+NOT_ARTICLE_TAGS = CONTROLS | frozenset("nav footer aside menu".split())
+# Side matter too, but some sites wrap the whole page in one, and a head may lack its end tag.
+WRAPPING_TAGS = frozenset("form fieldset dialog head".split())
 NOT_ARTICLE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus"
     " footer form header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related"
@@ -53,7 +56,7 @@ NOT_ARTICLE_NAMES = frozenset(
 )
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 KEPT_SHARE_OF_BEST = 0.25
-# An element with this share of the page's text is no side matter, whatever its names say.
+# An element with this share of the page's text outside controls is no side matter, whatever its names say.
 MAIN_SHARE = 0.5
 
 
@@ -124,7 +127,8 @@ def side_matter(path: tuple[str, ...], inside: dict[tuple[str, ...], int], total
         if tag in NOT_ARTICLE_TAGS:
             return True
         page_header = tag == "header" and not any(p.split(".")[0] in ("article", "main") for p in path[:i])
-        if (page_header or NOT_ARTICLE_NAMES.intersection(names)) and inside[path[: i + 1]] < MAIN_SHARE * total:
+        doubtful = page_header or tag in WRAPPING_TAGS or NOT_ARTICLE_NAMES.intersection(names)
+        if doubtful and inside[path[: i + 1]] < MAIN_SHARE * total:
             return True
     return False
 
@@ -159,8 +163,9 @@ def main_text(html: str | None) -> str:
     found = blocks(html or "")
     inside: dict[tuple[str, ...], int] = defaultdict(int)
     for path, text, _ in found:
-        for i in range(len(path) + 1):
-            inside[path[:i]] += len(text)
+        if CONTROLS.isdisjoint(entry.split(".")[0] for entry in path):
+            for i in range(len(path) + 1):
+                inside[path[:i]] += len(text)
     total = inside[()]
     usable = [b for b in found if not side_matter(b[0], inside, total)]
     # Length, marks, links and number of blocks by path.
