@@ -2,9 +2,11 @@
 
 Every word has a score: the log-odds of meeting it in toxic against other
 documents, with an informative Dirichlet prior that holds rare words near
-zero. Only significant scores count. A word that was never seen takes the
-score of its beginning, if that is significant by itself; all other words
-cost a little. A linear scan then finds every maximal passage whose scores sum
+zero. Only significant scores count, from a height that suits the labelled
+documents: many weak scores add noise, but where few toxic documents are
+labelled there are no high ones. A word that was never seen takes the score of
+its beginning, if that is significant by itself; all other words cost a
+little. A linear scan then finds every maximal passage whose scores sum
 highest.
 
 Long texts reach higher sums by chance alone. Extreme-value statistics say how
@@ -35,9 +37,11 @@ BEGINNINGS = (5, 4)
 # Labelled documents per class that scores and calibration are fitted on, at most.
 TRAINING_DOCUMENTS = 6_000
 PRIOR_DOCUMENTS = 100.0
-# A word counts if its log-odds are this many standard errors above zero, and at least this high.
+# A word counts if its log-odds are this many standard errors above zero.
 SIGNIFICANT = 3.0
-STRONG = 2.0
+# Least scores to choose from. The highest is used whose log-likelihood on the calibration documents is within this much of the best.
+LEAST_SCORES = (2.0, 1.5, 1.0, 0.5, 0.0)
+LIKE_BEST = 1.0
 WORD_COST = 0.03
 THRESHOLD = 0.7
 KNOWN_WORDS = 500_000
@@ -86,6 +90,7 @@ class ToxicityModel:
     rate: float = 1e-4
     slope: float = 1.0
     offset: float = -3.0
+    loss: float = math.inf
     known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def word(self, word: str) -> float:
@@ -141,11 +146,22 @@ def word_scores(labelled: DataFrame) -> dict[str, float]:
     scored = counts.withColumn("score", odds(F.col("t"), toxic) - odds(F.col("c"), clean)).withColumn(
         "z", F.col("score") / F.sqrt(1 / (F.col("t") + prior) + 1 / (F.col("c") + prior))
     )
-    return {r["unit"]: r["score"] for r in scored.where((F.col("z") >= SIGNIFICANT) & (F.col("score") >= STRONG)).select("unit", "score").collect()}
+    return {r["unit"]: r["score"] for r in scored.where(F.col("z") >= SIGNIFICANT).select("unit", "score").collect()}
+
+
+def passage_scores(models: list[ToxicityModel], text: str | None) -> tuple[int, list[list[float]]]:
+    """Number of words, and the scores of each model's passages; the last model must know every word of the others."""
+    words = LETTERS.findall((text or "").lower())
+    known = [(i, w) for i, w in enumerate(words) if models[-1].word(w)]
+    own = [[(i, m.word(w)) for i, w in known if m.word(w)] for m in models]
+    return len(words), [[s for *_, s in maximal_segments(o)] for o in own]
 
 
 def calibrate(model: ToxicityModel, sample: list[tuple[int, list[float], int]], toxic_share: float) -> ToxicityModel:
-    """Set the extreme-value and logistic parameters from (words, passage scores, label) of labelled documents."""
+    """Set the extreme-value and logistic parameters from (words, passage scores, label) of labelled documents.
+
+    The model's loss is minus the log-likelihood of the labels, by which models can be compared.
+    """
     clean = np.array([s for _, scores, label in sample if not label for s in scores])
     words = sum(n for n, _, label in sample if not label)
     level = float(np.median(clean)) if len(clean) else 0.0
@@ -164,6 +180,7 @@ def calibrate(model: ToxicityModel, sample: list[tuple[int, list[float], int]],
         bend = (rows * (weight * p * (1 - p))[:, None]).T @ rows + 0.01 * np.eye(2)
         value = value + np.clip(np.linalg.solve(bend, slope), -1, 1)
     model.slope, model.offset = float(max(value[0], 0.0)), float(value[1])
+    model.loss = float(np.sum(weight * np.logaddexp(0, np.where(y == 1, -1, 1) * (model.slope * x + model.offset))))
     return model
 
 
@@ -192,17 +209,18 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAININ
     # Written once: the sample is read several times, and which of the copies stays must not change between.
     shared_dir(documents.sparkSession)
     labelled = different.withColumn("part", F.pmod(F.xxhash64("copy_of"), F.lit(3))).checkpoint()
-    model = ToxicityModel(word_scores(labelled.where("part > 0")))
+    scores = word_scores(labelled.where("part > 0"))
+    models = [ToxicityModel({u: s for u, s in scores.items() if s >= least}) for least in LEAST_SCORES]
 
-    @F.pandas_udf("n long, s array<double>")
+    @F.pandas_udf("n long, s array<array<double>>")
     def measured(texts: pd.Series) -> pd.DataFrame:
-        found = [model.passages(t) for t in texts]
-        return pd.DataFrame({"n": [n for n, _ in found], "s": [[s for *_, s in p] for _, p in found]})
+        return pd.DataFrame([passage_scores(models, t) for t in texts], columns=["n", "s"])
 
     rows = labelled.where("part = 0").select(measured("text").alias("m"), "label").collect()
     share = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).agg(F.avg("toxic")).first()[0]
-    model.known.clear()
-    return calibrate(model, [(r["m"]["n"], list(r["m"]["s"]), r["label"]) for r in rows], share or 0.0)
+    fitted = [calibrate(m, [(r["m"]["n"], r["m"]["s"][i], r["label"]) for r in rows], share or 0.0) for i, m in enumerate(models)]
+    best = min(m.loss for m in fitted)
+    return next(m for m in fitted if m.loss <= best + LIKE_BEST)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

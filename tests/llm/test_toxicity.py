@@ -58,6 +58,24 @@ def test_scores_of_texts_not_learned(spark):
     assert [(r["doc_id"], r["first_word"], r["last_word"]) for r in found] == [(None, 0, 2)]
 
 
+def test_words_that_clean_texts_also_use_count_together(spark):
+    # Made-up insults: toxic texts hold five side by side, every clean text holds one.
+    insults = [a + b for a in ("grob", "snar", "vile", "zwak") for b in ("aq", "oq", "uq")]
+
+    def text(i: int) -> str:
+        rnd, words = random.Random(i), prose(i, 80).split(" ")
+        words[40:40] = rnd.sample(insults, 5 if i % 4 == 0 else 1)
+        return " ".join(words)
+
+    n = 900
+    table = documents(spark, [(i, text(i)) for i in range(n)])
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(n)], "doc_id long, quality int, toxic int")
+    model = toxicity.learn_toxicity(table, labels)
+    rows = table.where(held_out(F.col("doc_id"))).select("doc_id", toxicity.toxicity_score(F.col("text"), model).alias("s")).collect()
+    right = sum((r["s"] >= toxicity.THRESHOLD) == (r["doc_id"] % 4 == 0) for r in rows)
+    assert right >= 0.98 * len(rows)
+
+
 def test_without_labels_all_texts_score_alike(spark):
     table = documents(spark, [(1, prose(1)), (2, None)])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
