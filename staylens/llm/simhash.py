@@ -25,7 +25,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.components import connected_components
@@ -58,15 +58,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(majority, bitorder="little").tobytes(), "little")
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint as a signed long) of every row."""
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, *others: Column) -> DataFrame:
+    """``doc_id``, ``fp`` (the fingerprint as a signed long) and the other columns asked for, of every row."""
 
     @F.pandas_udf("long")
     def run(texts: pd.Series) -> pd.Series:
         fps = np.fromiter((fingerprint(t, shingle_words) for t in texts), dtype=np.uint64, count=len(texts))
         return pd.Series(fps.view(np.int64))
 
-    return documents.select(F.col("doc_id").cast("long"), run(F.col("text").cast("string")).alias("fp"))
+    return documents.select(F.col("doc_id").cast("long"), run(F.col("text").cast("string")).alias("fp"), *others)
 
 
 def near_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -99,6 +99,14 @@ def near_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFra
     )
 
 
+def with_roots(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Distinct fingerprints (column ``fp``) with ``root``, the same for all that are linked."""
+    roots = connected_components(near_links(distinct.select("fp"), max_distance))
+    return distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
+        *distinct.columns, F.coalesce("root", "fp").alias("root")
+    )
+
+
 def near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -115,10 +123,7 @@ def near_duplicates(
     shared_dir(documents.sparkSession)
     own = fingerprints(documents, shingle_words).checkpoint()
     distinct = own.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(distinct.select("fp"), max_distance))
-    placed = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root")
-    )
+    placed = with_roots(distinct, max_distance)
     lowest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = placed.join(lowest, "root").select("fp", "component_id")
     return own.join(classes, "fp", "left").select(
@@ -131,12 +136,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``documents`` that remain when each group of near copies keeps one document.
 
-    The document with the smallest id stays. When that id is on several rows,
-    one of them stays. All columns are kept.
+    The document with the smallest id stays, one without an id only if no
+    other has one. Different texts under one id, or without any, are different
+    documents. All columns are kept.
     """
-    classes = near_duplicates(documents, shingle_words, max_distance).checkpoint()
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    repeated = first.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    keep = first.select(F.col("doc_id").alias("__keep_id")).distinct()
-    kept = documents.join(keep, documents["doc_id"].eqNullSafe(keep["__keep_id"]), "left_semi")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    shared_dir(documents.sparkSession)
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    own = fingerprints(documents, shingle_words, text_hash.alias("text_hash")).checkpoint()
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    placed = with_roots(own.groupBy("fp").agg(F.min(row).alias("first")), max_distance)
+    keep = placed.groupBy("root").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("__keep_id"), F.col("first.text_hash").alias("__keep_hash")
+    )
+    hashed = documents.withColumn("__text_hash", text_hash)
+    same = hashed["doc_id"].eqNullSafe(keep["__keep_id"]) & (hashed["__text_hash"] == keep["__keep_hash"])
+    kept = hashed.join(keep, same, "left_semi")
+    repeated = own.groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return (kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "__text_hash"])).drop("__text_hash")

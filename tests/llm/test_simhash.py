@@ -104,3 +104,12 @@ def test_clashing_columns_are_ignored(spark):
     table = documents(spark, [(1, "a b c d"), (2, "a b c d")]).selectExpr("*", "'x' as fp", "'y' as component_id")
     assert {r["component_id"] for r in simhash.near_duplicates(table).collect()} == {1}
     assert simhash.drop_near_duplicates(table).columns == table.columns
+
+
+def test_different_texts_under_one_id_all_stay(spark):
+    # Document 4 has two texts, one of them a near copy of document 1; two documents have no id.
+    rows = [(1, prose(1)), (4, prose(1)), (4, prose(2)), (4, prose(3)), (4, prose(3)), (None, prose(4)), (None, prose(5)), (None, prose(2))]
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    assert kept.columns == documents(spark, rows).columns
+    got = sorted(((r["doc_id"] or 0, r["text"]) for r in kept.collect()))
+    assert got == sorted([(1, prose(1)), (4, prose(2)), (4, prose(3)), (0, prose(4)), (0, prose(5))])
