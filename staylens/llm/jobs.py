@@ -13,8 +13,10 @@ from staylens.llm import (
     main_text,
     mixing,
     packing,
+    phrases,
     quality_model,
     quality_rules,
+    repeated_lines,
     simhash,
     tokens,
     toxicity,
@@ -87,3 +89,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding, among all others."""
     embeddings = read_table(spark, root, "embeddings")
     return vector_search.nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document loses because others share them, and a digest of the text that stays."""
+    kept = repeated_lines.drop_repeated_lines(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
