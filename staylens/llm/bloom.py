@@ -19,8 +19,8 @@ KEYS_PER_BLOCK = 4
 MAX_BLOCKS = 1 << 22
 SHARDS = 64
 # The places of the 6-bit numbers within a key that name the bits it sets. The
-# upper half of the key names the block.
-BIT_PLACES = (0, 6, 12, 18)
+# upper half of the key names the block. The lowest 24 bits are not used.
+BIT_PLACES = (24, 30, 52, 58)
 
 
 def block_mask(key: Column) -> Column:

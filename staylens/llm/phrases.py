@@ -257,7 +257,7 @@ def read_phrases(texts: DataFrame, located: DataFrame, bits: int) -> DataFrame:
                 found = [phrase_at(text.lower(), p["place"]) for p in places]
                 words = Words(np.frombuffer(b"\n".join(found), np.uint8), np.array([0, len(b"\n".join(found))]))
                 salt = np.array([key], np.int64).view(np.uint64)
-                first = np.cumsum([0, *[p["place"] % 8 for p in places]])
+                first = np.cumsum([0, *[len(f.split()) for f in found]])
                 right = np.zeros(len(places), bool)
                 for size in range(1, MAX_WORDS + 1):
                     at, fp, check = words.phrases(size, salt, bits)
