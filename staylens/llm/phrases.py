@@ -2,13 +2,14 @@
 
 Texts are read as bytes. A prefix polynomial over the bytes hashes every word,
 and one over the word hashes every phrase of up to four words, a whole chunk of
-text at a time. Spark adds up the fingerprints. A phrase can only be frequent
-if all shorter phrases in it are, so words are counted first, then pairs of
-frequent words, then longer phrases of frequent pairs; a Bloom filter of bounded
-size tells the tasks which those are and can only let more through.
-
-Frequent fingerprints carry the place of one occurrence. Only there is text
-read back. Every fingerprint has a second hash, whose smallest and largest
+text at a time. Spark adds up the fingerprints, at first shortened ones, whose
+sums can only be too high. A phrase can only be frequent if all shorter phrases
+in it are, so words are counted first, then pairs of frequent words, then longer
+phrases of frequent pairs; a Bloom filter of bounded size tells the tasks which
+those are and can only let more through.
+
+The fingerprints that remain are added up in full, each with a pointer to one
+occurrence. Only there is text read back. Every fingerprint has a second hash, whose smallest and largest
 value over all occurrences must equal that of the text. If they don't, two
 phrases share the fingerprint, and its phrases are counted by their text.
 """
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.bloom import BloomFilter, build_filter
+from staylens.llm.bloom import build_filter
 from staylens.llm.rolling import BASES, mixed, range_hashes
 from staylens.operators.joins import sized_join
 from staylens.session import shared_dir
@@ -41,7 +42,11 @@ CHUNK_BYTES = 1 << 21
 # Most phrases whose places are sent to all tasks that read text back.
 BROADCAST_PHRASES = 1_000_000
 # Parts of each language that are ranked on their own before its last ranking.
-RANKING_PARTS = 64
+RANKING_PARTS = 16
+# What the first counts keep of a fingerprint: 40 bits.
+SHORT = np.uint64(0xFFFFFFFFFF000000)
+# A pointer is the upper bits of a row's key, then the first byte of the phrase times eight plus its words.
+PLACE_BITS = 30
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BLANK, BREAK = 1, 2
@@ -79,7 +84,7 @@ class Words:
         at = np.arange(count)[self.piece[:count] == self.piece[size - 1 :]] if count else np.zeros(0, np.int64)
         own = salt[self.row[at]] + np.uint64(size)
         one, two = (mixed(range_hashes(h, at, at + size, b) + own) for h, b in zip(self.hashes, BASES, strict=True))
-        return at, one >> np.uint64(64 - bits), two >> np.uint64(33)
+        return at, one & np.uint64((1 << 64) - (1 << (64 - bits))), two >> np.uint64(33)
 
 
 def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -151,9 +156,10 @@ def hashed_texts(documents: DataFrame) -> DataFrame:
     )
 
 
-def frequent_filter(counted: DataFrame, size: int, min_count: int) -> BloomFilter:
-    """The frequent fingerprints ``fp`` of one phrase size, in the shard of that number."""
-    return build_filter(counted.where(F.col("n") >= min_count).select(F.lit(size).alias("shard"), F.col("fp").alias("key")))
+def frequent_filter(counted: DataFrame, size: int, min_count: int):
+    """The frequent fingerprints ``fp`` of one phrase size as a broadcast filter, in the shard of that number."""
+    frequent = counted.where(F.col("n") >= min_count).select(F.lit(size).alias("shard"), F.col("fp").alias("key"))
+    return counted.sparkSession.sparkContext.broadcast(build_filter(frequent))
 
 
 def linked(held: np.ndarray, at: np.ndarray, words: int, size: int) -> np.ndarray:
@@ -166,86 +172,94 @@ def linked(held: np.ndarray, at: np.ndarray, words: int, size: int) -> np.ndarra
     return every
 
 
+def sums(keys: np.ndarray) -> list[np.ndarray]:
+    """Each distinct shortened fingerprint and how often it occurs."""
+    order, first, n = grouped(keys & SHORT)
+    return [(keys[order[first]] & SHORT).view(np.int64), n]
+
+
 def count_words(texts: DataFrame, bits: int) -> DataFrame:
     """Occurrences ``n`` of each word's fingerprint by language."""
 
-    def columns(words: Words, own: dict) -> list[np.ndarray]:
+    def columns(words: Words, own: dict) -> list[np.ndarray] | None:
         at, fp, _ = words.phrases(1, salts(own), bits)
         lang, parts = own["lang_key"][words.row[at]], []
         for key in np.unique(lang):
-            own_fp = fp[lang == key]
-            order, first, n = grouped(own_fp)
-            parts.append([np.full(len(n), key), own_fp[order[first]].view(np.int64), n])
+            found, n = sums(fp[lang == key])
+            parts.append([np.full(len(n), key), found, n])
         return [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else None
 
     return scan(texts, "lang_key long, fp long, n long", columns).groupBy("lang_key", "fp").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, frequent_words, bits: int) -> DataFrame:
-    """Occurrences ``n`` of the fingerprints of all pairs of frequent words."""
+def possible_phrases(words: Words, own: dict, filters: list, bits: int) -> Iterator[tuple]:
+    """Size, first words, fingerprints and second hashes of the phrases that may be frequent.
+
+    ``filters`` has what is known so far: the frequent words, then pairs, then
+    longer phrases. Phrases are found up to one step beyond it.
+    """
+    salt, held, at = salts(own), None, None
+    for size in range(1, (2, 3, MAX_WORDS + 1, MAX_WORDS + 1)[len(filters)]):
+        starts, fp, check = words.phrases(size, salt, bits)
+        possible = np.ones(len(starts), bool)
+        if size > 1:  # all words, or all pairs, of the phrase are frequent
+            possible = linked(held, at, len(words.start), 2 if size == 2 else size - 1)[starts]
+        if len(filters) >= min(size, 3):
+            possible &= filters[min(size, 3) - 1].value.may_hold(min(size, 3), fp & SHORT)
+        if size < 3:
+            held, at = possible, starts
+        yield size, starts[possible], fp[possible], check[possible]
+
+
+def count_longer(texts: DataFrame, filters: list, bits: int) -> DataFrame:
+    """Occurrences ``n`` of the fingerprints one step beyond ``filters``: pairs, or phrases of three and more words."""
 
     def columns(words: Words, own: dict) -> list[np.ndarray]:
-        one, fp, _ = words.phrases(1, salts(own), bits)
-        every = linked(frequent_words.value.may_hold(1, fp), one, len(words.start), 2)
-        at, fp, _ = words.phrases(2, salts(own), bits)
-        fp = fp[every[at]]
-        order, first, n = grouped(fp)
-        return [fp[order[first]].view(np.int64), n]
+        return sums(np.concatenate([fp for size, _, fp, _ in possible_phrases(words, own, filters, bits) if size > len(filters)]))
 
     return scan(texts, "fp long, n long", columns).groupBy("fp").agg(F.sum("n").alias("n"))
 
 
-def possible_phrases(words: Words, own: dict, frequent_words, frequent_pairs, bits: int) -> Iterator[tuple]:
-    """Size, first words, fingerprints and second hashes of the phrases made of frequent words and pairs only."""
-    salt = salts(own)
-    one, fp, check = words.phrases(1, salt, bits)
-    held = frequent_words.value.may_hold(1, fp)
-    yield 1, one[held], fp[held], check[held]
-    two, fp, check = words.phrases(2, salt, bits)
-    held_pairs = frequent_pairs.value.may_hold(2, fp) & linked(held, one, len(words.start), 2)[two]
-    yield 2, two[held_pairs], fp[held_pairs], check[held_pairs]
-    for size in range(3, MAX_WORDS + 1):
-        every = linked(held_pairs, two, len(words.start), size - 1)
-        at, fp, check = words.phrases(size, salt, bits)
-        yield size, at[every[at]], fp[every[at]], check[every[at]]
-
-
-def locate_phrases(texts: DataFrame, frequent_words, frequent_pairs, min_count: int, bits: int) -> DataFrame:
-    """Frequent fingerprints ``fp``: ``n``, the range ``low`` to ``high`` of the second hash, and one occurrence.
+def locate_phrases(texts: DataFrame, filters: list, min_count: int, bits: int) -> DataFrame:
+    """Frequent fingerprints ``fp``: ``n``, the range ``low`` to ``high`` of the second hash, and a ``pointer``.
 
-    The occurrence is in the text with ``row_key``, ``place`` being its first byte times eight plus its words.
+    The smallest pointer of all occurrences stays. As row keys are hashes, the
+    pointers spread over all parts of the table.
     """
 
-    def columns(words: Words, own: dict) -> list[np.ndarray]:
+    def columns(words: Words, own: dict) -> list[np.ndarray] | None:
         parts = []
-        for size, at, fp, check in possible_phrases(words, own, frequent_words, frequent_pairs, bits):
+        for size, at, fp, check in possible_phrases(words, own, filters, bits):
             if not len(at):
                 continue
+            row = words.row[at]
+            place = (words.start[at] - own["edges"][row] + np.where(row == 0, own["offset"], 0)) * 8 + size
+            # A place beyond the reach of a pointer becomes 0, which no phrase has.
+            pointer = own["row_key"][row] >> PLACE_BITS << PLACE_BITS | np.where(place >> PLACE_BITS, 0, place)
             order, first, n = grouped(fp)
-            one = at[order[first]]
-            row = words.row[one]
-            place = words.start[one] - own["edges"][row] + np.where(row == 0, own["offset"], 0)
-            check = check[order].astype(np.int64)
-            bounds = np.minimum.reduceat(check, first), np.maximum.reduceat(check, first)
-            parts.append([fp[order[first]].view(np.int64), n, *bounds, own["row_key"][row], place * 8 + size])
+            check, pointer = check[order].astype(np.int64), pointer[order]
+            bounds = [np.minimum.reduceat(check, first), np.maximum.reduceat(check, first), np.minimum.reduceat(pointer, first)]
+            parts.append([fp[order[first]].view(np.int64), n, *bounds])
         return [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else None
 
-    rows = scan(texts, "fp long, n long, low long, high long, row_key long, place long", columns)
-    # Any occurrence will do, but both of its columns come from one row: they are taken by the same aggregation.
-    merged = rows.groupBy("fp").agg(
-        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.first("row_key").alias("row_key"), F.first("place").alias("place")
+    merged = scan(texts, "fp long, n long, low long, high long, pointer long", columns).groupBy("fp").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("pointer").alias("pointer")
     )
     return merged.where(F.col("n") >= min_count)
 
 
 def phrase_at(text: bytes, place: int) -> bytes:
-    """The phrase at a place of a text in lower case, its words joined by single spaces."""
-    return b" ".join(PHRASE[place % 8].match(text, place // 8)[0].replace(b"\t", b" ").split())
+    """The phrase at a place of a text in lower case, its words joined by single spaces; empty if none is there."""
+    found = PHRASE[place % 8].match(text, place // 8) if place % 8 <= MAX_WORDS else None
+    return b" ".join(found[0].split()) if found else b""
 
 
 def read_phrases(texts: DataFrame, located: DataFrame, bits: int) -> DataFrame:
     """``fp``, ``lang``, ``phrase``, ``a`` of the located fingerprints whose text accounts for all occurrences."""
-    places = located.groupBy("row_key").agg(F.collect_list(F.struct("fp", "n", "low", "high", "place")).alias("places"))
+    place = F.col("pointer").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("place")
+    places = located.groupBy(F.shiftright("pointer", PLACE_BITS).alias("row")).agg(
+        F.collect_list(F.struct("fp", "n", "low", "high", place)).alias("places")
+    )
     if located.count() <= BROADCAST_PHRASES:
         places = F.broadcast(places)
     schema = "fp long, lang string, phrase string, a long"
@@ -270,17 +284,17 @@ def read_phrases(texts: DataFrame, located: DataFrame, bits: int) -> DataFrame:
                     columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.string(), pa.string(), pa.int64()), strict=True)]
                     yield pa.RecordBatch.from_arrays(columns, names=["fp", "lang", "phrase", "a"])
 
-    rows = texts.join(places, "row_key").select("lang", "lang_key", "text", "places")
-    return rows.mapInArrow(run, schema).dropDuplicates(["fp"])  # whole rows may be repeated
+    rows = texts.join(places, F.shiftright("row_key", PLACE_BITS) == places["row"]).select("lang", "lang_key", "text", "places")
+    return rows.mapInArrow(run, schema).dropDuplicates(["fp"])  # rows may be repeated or share the bits of their key
 
 
-def recount(texts: DataFrame, doubtful: DataFrame, frequent_words, frequent_pairs, min_count: int, bits: int) -> DataFrame:
+def recount(texts: DataFrame, doubtful: DataFrame, filters: list, min_count: int, bits: int) -> DataFrame:
     """``lang``, ``phrase``, ``a`` of the frequent phrases behind shared fingerprints, counted by their text."""
     shared = texts.sparkSession.sparkContext.broadcast(build_filter(doubtful.select(F.lit(0).alias("shard"), F.col("fp").alias("key"))))
 
     def columns(words: Words, own: dict) -> list[np.ndarray] | None:
         text, counts = own["data"].tobytes().lower(), Counter()
-        for size, at, fp, _ in possible_phrases(words, own, frequent_words, frequent_pairs, bits):
+        for size, at, fp, _ in possible_phrases(words, own, filters, bits):
             chosen = shared.value.may_hold(0, fp)
             for i, key in zip(at[chosen].tolist(), fp[chosen].view(np.int64).tolist(), strict=True):
                 counts[int(own["lang_key"][words.row[i]]), key, phrase_at(text, int(words.start[i]) * 8 + size).decode("utf-8", "replace")] += 1
@@ -305,15 +319,16 @@ def count_phrases(documents: DataFrame, min_count: int = MIN_COUNT, bits: int =
     texts = hashed_texts(documents)
     words = count_words(texts, bits).checkpoint()
     sizes = words.groupBy("lang_key").agg(F.sum("n").alias("n"))
-    frequent_words = spark.sparkContext.broadcast(frequent_filter(words, 1, min_count))
-    pairs = count_pairs(texts, frequent_words, bits).where(F.col("n") >= min_count).checkpoint()
-    frequent_pairs = spark.sparkContext.broadcast(frequent_filter(pairs, 2, min_count))
-    located = locate_phrases(texts, frequent_words, frequent_pairs, min_count, bits).checkpoint()
+    filters = [frequent_filter(words, 1, min_count)]
+    for size in (2, 3):
+        counted = count_longer(texts, filters, bits).where(F.col("n") >= min_count).checkpoint()
+        filters.append(frequent_filter(counted, size, min_count))
+    located = locate_phrases(texts, filters, min_count, bits).checkpoint()
     verified = read_phrases(texts, located, bits).checkpoint()
     counted = verified.select("lang", "phrase", "a")
     doubtful = located.join(verified, "fp", "left_anti")
     if not doubtful.isEmpty():
-        counted = counted.unionByName(recount(texts, doubtful, frequent_words, frequent_pairs, min_count, bits)).checkpoint()
+        counted = counted.unionByName(recount(texts, doubtful, filters, min_count, bits)).checkpoint()
     return counted, sizes
 
 
