@@ -18,6 +18,7 @@ from staylens.functions.expressions import (
     parse_timestamp,
     percent,
 )
+from staylens.operators.asof import latest_known
 from staylens.operators.cleaning import require_fields
 from staylens.operators.metrics import sentiment_counts
 
@@ -39,17 +40,33 @@ def snapshot_prices(raw: DataFrame) -> DataFrame:
     )
 
 
+def known_prices(prices: DataFrame) -> DataFrame:
+    """One price per listing and time: rows without a price or time are left out, and the highest counts."""
+    known = require_fields(prices, ["listing_id", "price_usd", "updated_at_ts"])
+    return known.groupBy("listing_id", "updated_at_ts").agg(F.max("price_usd").alias("price_usd"))
+
+
+def price_at_review(reviews: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each review with the listing's nightly price in force when it was written, and since when.
+
+    Both are NULL for a review older than the first known price; later prices
+    are never used. A review dated by day counts as written at midnight.
+    """
+    written = reviews.select("review_id", "listing_id", "review_date", "sentiment")
+    priced = known_prices(prices).select("listing_id", "price_usd", F.col("updated_at_ts").alias("priced_at"))
+    return latest_known(written, priced, "listing_id", "review_date", "priced_at")
+
+
 def listing_price_history(prices: DataFrame) -> DataFrame:
     """Each change of a listing's nightly price: when, from what and to what.
 
-    Rows without a price or time are left out, and the highest of several
-    prices at one time counts. The first known price is no change.
+    Prices are those of :func:`known_prices`. The first known price is no change.
     """
-    known = require_fields(prices, ["listing_id", "price_usd", "updated_at_ts"])
-    points = (
-        known.groupBy("listing_id", F.col("updated_at_ts").alias("changed_at"))
-        .agg(F.max("price_usd").alias("new_price_usd"))
-        .withColumn("_day", F.to_date("changed_at"))
+    points = known_prices(prices).select(
+        "listing_id",
+        F.col("updated_at_ts").alias("changed_at"),
+        F.col("price_usd").alias("new_price_usd"),
+        F.to_date("updated_at_ts").alias("_day"),
     )
     in_day = Window.partitionBy("listing_id", "_day").orderBy("changed_at")
     within = points.withColumn("old_price_usd", F.lag("new_price_usd").over(in_day))

@@ -21,6 +21,7 @@ from staylens.operators.metrics import (
     kpi_cube as _kpi_cube,
     listing_metrics as _listing_metrics,
 )
+from staylens.plans import refresh
 from staylens.plans.dashboard import dashboard_refresh as _dashboard_refresh
 from staylens.plans.warehouse import Warehouse
 from staylens.sources import raw
@@ -137,11 +138,26 @@ def sentiment_words(spark: SparkSession, root: str) -> DataFrame:
     return histories.sentiment_words(_wh(spark, root).table("stg_reviews"))
 
 
+def _all_prices(wh: Warehouse) -> DataFrame:
+    """Prices from earlier listing snapshots and the current listings."""
+    prices = [histories.snapshot_prices(wh.raw(name)) for name in ("listing_snapshots", "listings")]
+    return prices[0].unionByName(prices[1])
+
+
 def listing_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Every change of a nightly price, from earlier snapshots and the current listings."""
+    return histories.listing_price_history(_all_prices(_wh(spark, root)))
+
+
+def price_at_review(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly price in force at each review, since today's price says little about old reviews."""
     wh = _wh(spark, root)
-    prices = [histories.snapshot_prices(wh.raw(name)) for name in ("listing_snapshots", "listings")]
-    return histories.listing_price_history(prices[0].unionByName(prices[1]))
+    return histories.price_at_review(wh.table("stg_reviews"), _all_prices(wh))
+
+
+def period_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewed listings and hosts per year and room type, estimated from stored monthly sketches."""
+    return summaries.period_distinct_counts(_wh(spark, root).table("gold_monthly_sketches"))
 
 
 def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -412,6 +428,28 @@ def merge_new_reviews(spark: SparkSession, root: str) -> DataFrame:
     return merge_reviews(store, "stg_reviews", later)
 
 
+# Later reviews arrive in two batches, cut here.
+SECOND_BATCH_START = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def refresh_gold_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Store all tables for the first load, carry later reviews through to them, and return the listings that changed.
+
+    The second batch is merged twice; the repetition changes nothing.
+    """
+    wh = _wh(spark, root)
+    store = TableStore(spark, wh.fresh_area("refresh"))
+    collected, at = wh.raw("reviews"), F.col("scraped_at")
+    first = collected.where(at < F.lit(FIRST_LOAD_END))
+    second = collected.where((at >= F.lit(FIRST_LOAD_END)) & (at < F.lit(SECOND_BATCH_START)))
+    third = collected.where(at >= F.lit(SECOND_BATCH_START))
+    refresh.store_tables(store, lambda name: first if name == "reviews" else wh.raw(name))
+    before = store.read("gold_reviews_analytics")
+    for batch in (second, third, third):
+        refresh.merge_reviews(store, batch)
+    return refresh.changed_listings(before, store.read("gold_reviews_analytics"))
+
+
 # -- streams -----------------------------------------------------------------------------------------
 
 

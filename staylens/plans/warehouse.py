@@ -35,6 +35,7 @@ from staylens.operators.cleaning import (
 )
 from staylens.operators.enrichment import enrich_reviews, flag_calendar_days
 from staylens.operators.metrics import full_moon_impact, host_metrics, host_portfolio, listing_sentiment, review_trends
+from staylens.operators.summaries import monthly_sketches
 from staylens.session import WAREHOUSE_CONF, shared_dir
 from staylens.sources.raw import read_source, source_path
 from staylens.sources.store import TableStore
@@ -83,6 +84,7 @@ MODELS: tuple[Model, ...] = (
     ),
     Model("gold_host_metrics", ("gold_hosts_analytics", "gold_reviews_enriched"), host_metrics),
     Model("gold_review_trends", ("gold_reviews_enriched",), review_trends),
+    Model("gold_monthly_sketches", ("gold_reviews_enriched",), monthly_sketches),
     Model("stg_listings_current", ("stg_listings",), latest_listings),
     Model("quarantine_reviews", ("raw.reviews",), reject_raw_reviews),
 )
