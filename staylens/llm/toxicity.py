@@ -10,11 +10,12 @@ little. A linear scan then finds every maximal passage whose scores sum
 highest.
 
 Long texts reach higher sums by chance alone. Extreme-value statistics say how
-often passages of a given score turn up in clean text of a given length, and
-how unlikely several of them are together. For log-odds scores the number of
-chance passages falls by a factor of e with each point of score, so only its
-rate is fitted. The logarithm of that chance,
-calibrated on labelled documents, gives the score of the document.
+many passages of at least a given score turn up in clean text of a given length.
+For log-odds scores that number falls by a factor of e with each point of
+score, so only its rate is fitted. Every passage of a text counts: for the best
+one, the best two and so on, the chance of so many passages that high is worked
+out. The logarithm of the smallest chance, calibrated on labelled documents,
+gives the score of the document.
 """
 
 from __future__ import annotations
@@ -45,7 +46,6 @@ LIKE_BEST = 1.0
 WORD_COST = 0.03
 THRESHOLD = 0.7
 KNOWN_WORDS = 500_000
-MOST_SEGMENTS = 20
 
 
 def units(word: str) -> list[str]:
@@ -107,12 +107,17 @@ class ToxicityModel:
         return len(words), maximal_segments(own)
 
     def evidence(self, n_words: int, scores: list[float]) -> float:
-        """Minus the logarithm of the chance of the best few passages in clean text of this length."""
-        best, total = 0.0, 0.0
-        for r, s in enumerate(sorted(scores, reverse=True)[:MOST_SEGMENTS], start=1):
-            total += s - math.log(max(self.rate * n_words, 1e-12))
-            if total > 0:
-                best = max(best, total - (r - 1) * math.log(total) + math.lgamma(r + 1) + math.lgamma(r))
+        """Minus the logarithm of the chance of the passages in clean text of this length.
+
+        Passages of at least the r-th best score are Poisson distributed in
+        clean text, and the chance of r or more is taken for the r for which it
+        is smallest.
+        """
+        best, log_rate = 0.0, math.log(max(self.rate * n_words, 1e-12))
+        for r, s in enumerate(sorted(scores, reverse=True), start=1):
+            expected = math.exp(log_rate - s)
+            if expected < r:  # the chance of exactly r, and at most a geometric series of further ones
+                best = max(best, expected - r * (log_rate - s) + math.lgamma(r + 1) + math.log1p(-expected / (r + 1)))
         return best
 
     def score(self, text: str | None) -> float:
@@ -185,17 +190,17 @@ def calibrate(model: ToxicityModel, sample: list[tuple[int, list[float], int]],
 
 
 def signature(text: str | None) -> int:
-    """The smallest hash of a text's three-word runs, which near copies mostly share."""
+    """The smallest hash of a text's three-word runs, which near copies mostly share; of all words if they are fewer."""
     words = LETTERS.findall((text or "").lower())
-    runs = map(" ".join, zip(words, words[1:], words[2:], strict=False))
-    return min(map(xxhash.xxh64_intdigest, runs), default=0) >> 1
+    runs = map(" ".join, zip(words, words[1:], words[2:], strict=False)) if len(words) > 2 else [" ".join(words)]
+    return min(map(xxhash.xxh64_intdigest, runs)) >> 1
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fit word scores on two thirds of a bounded labelled sample and calibrate on the rest.
 
-    Of near copies one is used: a toxic text copied a thousand times would
-    make all its words look toxic.
+    Of near copies the one with the smallest id is used: a toxic text copied a
+    thousand times would make all its words look toxic. Repeated rows count once.
 
     Without labelled documents of both kinds no word has a score and all texts score alike.
     """
@@ -205,7 +210,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAININ
     def copy_of(texts: pd.Series) -> pd.Series:
         return pd.Series([signature(t) for t in texts], dtype="int64")
 
-    different = with_labels(documents, chosen).withColumn("copy_of", copy_of("text")).dropDuplicates(["label", "copy_of"])
+    different = with_labels(documents, chosen).withColumn("copy_of", copy_of("text"))
+    different = different.groupBy("label", "copy_of").agg(F.min(F.struct("doc_id", "text")).alias("first")).select("label", "copy_of", "first.text")
     # Written once: the sample is read several times, and which of the copies stays must not change between.
     shared_dir(documents.sparkSession)
     labelled = different.withColumn("part", F.pmod(F.xxhash64("copy_of"), F.lit(3))).checkpoint()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -34,6 +35,31 @@ def test_segments_match_brute_force():
         assert all(abs(g[2] - w[2]) < 1e-9 for g, w in zip(got, want, strict=True))
 
 
+def test_every_passage_adds_evidence():
+    model = toxicity.ToxicityModel({"grobble": 4.0}, rate=0.01)
+    text = lambda n: ("grobble " + "calm " * 200) * n  # made-up insult among calm words
+    evidence = [model.evidence(w, [s for *_, s in p]) for w, p in (model.passages(text(n)) for n in (1, 2, 5, 19, 20, 21, 40, 200, 900))]
+    assert evidence == sorted(set(evidence))
+    assert model.evidence(10**6, [0.1] * 300) == 0.0
+
+
+def test_evidence_is_a_tail_of_the_poisson_distribution():
+    model = toxicity.ToxicityModel({}, rate=0.02)
+    for n, scores in ((100, [1.0]), (300, [2.0, 2.0, 2.0]), (900, [1.5] * 25)):
+        expected = 0.02 * n * math.exp(-scores[0])
+        tail = 1 - sum(math.exp(-expected) * expected**k / math.factorial(k) for k in range(len(scores)))
+        assert abs(model.evidence(n, scores) + math.log(tail)) < 0.5
+
+
+def test_short_texts_differ_and_the_first_copy_is_learned(spark):
+    assert len({toxicity.signature(t) for t in ("you grobble", "grobble", "vile kin", "", None)}) == 4
+    n = 400  # short made-up insults: all count in training
+    texts = [(i, f"grobble {chr(97 + i % 26)}{chr(97 + i // 26)}" if i % 4 == 0 else prose(i, 2 + i % 9)) for i in range(n)]
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(n)], "doc_id long, quality int, toxic int")
+    models = [toxicity.learn_toxicity(documents(spark, texts, parts), labels) for parts in (1, 5)]
+    assert models[0] == models[1] and "grobble" in models[0].scores
+
+
 def insulted(seed: int) -> str:
     """Made-up toxic text: invented insults among invented words."""
     rnd = random.Random(seed)
