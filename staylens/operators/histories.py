@@ -83,13 +83,8 @@ def listing_price_history(prices: DataFrame) -> DataFrame:
     return changes.where(F.col("old_price_usd") != F.col("new_price_usd"))
 
 
-def reviewer_activity(guest_reviews: DataFrame) -> DataFrame:
-    """Per guest account: reviews by sentiment, and the first and last review day.
-
-    Takes raw reviews with a ``reviewer_id``, cleans them and counts equal ones
-    once. Namesakes with different ids stay apart; an account with several
-    names is one row and shows the last of them by alphabet.
-    """
+def clean_guest_reviews(guest_reviews: DataFrame) -> DataFrame:
+    """Raw reviews with a ``reviewer_id``, cleaned like all reviews, equal ones once."""
     when = parse_timestamp("date")
     reviews = require_fields(guest_reviews, ["reviewer_id", "listing_id", "date"]).select(
         "reviewer_id",
@@ -98,8 +93,18 @@ def reviewer_activity(guest_reviews: DataFrame) -> DataFrame:
         blank_to_null("reviewer_name").alias("reviewer_name"),
         normalize_label("sentiment").alias("sentiment"),
     )
+    return reviews.distinct()
+
+
+def reviewer_activity(guest_reviews: DataFrame) -> DataFrame:
+    """Per guest account: reviews by sentiment, and the first and last review day.
+
+    Takes raw reviews with a ``reviewer_id``. Namesakes with different ids stay
+    apart; an account with several names is one row and shows the last of them
+    by alphabet.
+    """
     day = F.to_date("review_date")
-    return reviews.distinct().groupBy("reviewer_id").agg(
+    return clean_guest_reviews(guest_reviews).groupBy("reviewer_id").agg(
         F.max("reviewer_name").alias("reviewer_name"),
         *sentiment_counts(),
         F.min(day).alias("first_review_day"),

@@ -8,11 +8,12 @@ fact table (building it once if it is missing) and return a small result.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import filters, histories, quality, reports, sentiment_model, statistics, summaries
+from staylens.operators import episodes, filters, guests, histories, quality, reports, sentiment_model, statistics, summaries
 from staylens.operators.cleaning import clean_reviews as _clean_reviews
 from staylens.operators.cleaning import new_review_rows
 from staylens.operators.metrics import (
@@ -23,9 +24,9 @@ from staylens.operators.metrics import (
 )
 from staylens.plans import refresh
 from staylens.plans.dashboard import dashboard_refresh as _dashboard_refresh
-from staylens.plans.warehouse import Warehouse
+from staylens.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from staylens.sources import raw
-from staylens.sources.store import TableStore
+from staylens.sources.store import TableStore, publish_view
 from staylens.streaming import reviews as streams
 
 
@@ -128,6 +129,21 @@ def lunar_cycle_profile(spark: SparkSession, root: str) -> DataFrame:
     return histories.lunar_cycle_profile(wh.table("stg_reviews"), wh.table("stg_full_moon_dates"))
 
 
+def also_reviewed_listings(spark: SparkSession, root: str) -> DataFrame:
+    """For each listing, the others that its guests reviewed too."""
+    return guests.also_reviewed_listings(_wh(spark, root).raw("guest_reviews"))
+
+
+def next_review_wait(spark: SparkSession, root: str) -> DataFrame:
+    """How long listings wait for their next review, by the sentiment of the one before."""
+    return episodes.next_review_wait(_wh(spark, root).table("stg_reviews"))
+
+
+def rating_turning_points(spark: SparkSession, root: str) -> DataFrame:
+    """The months in which a listing's positive share shifted lastingly."""
+    return episodes.rating_turning_points(_wh(spark, root).table("stg_reviews"))
+
+
 def listing_quality_change(spark: SparkSession, root: str) -> DataFrame:
     """Listings whose positive share rose or fell over the last year."""
     return histories.listing_quality_change(_wh(spark, root).table("stg_reviews"))
@@ -189,6 +205,19 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).rebuild()
 
 
+def model_views(spark: SparkSession, root: str) -> DataFrame:
+    """Make every raw and stored table available to SQL by name; one row per name with its row count."""
+    wh = _wh(spark, root)
+    views = {f"src_{name}": wh.raw(name) for name in CSV_EXPORTS} | {name: wh.table(name) for name in WAREHOUSE_TABLES}
+    layer = {"src": "bronze", "stg": "silver", "gold": "gold"}
+    counts = []
+    for name, table in views.items():
+        publish_view(table, name)
+        labels = [F.lit(name).alias("model"), F.lit(layer[name.split("_")[0]]).alias("layer")]
+        counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(*labels, "row_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def listing_metrics(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return _listing_metrics(wh.table("gold_listings_analytics"), wh.table("gold_reviews_analytics"))
@@ -499,3 +528,19 @@ def stream_listing_sentiment(spark: SparkSession, root: str) -> DataFrame:
     where = streams.StreamLocation(wh.area("streams"), "listing_sentiment")
     _run(streams.start_changelog(spark, streams.listing_sentiment_stream(stream), where))
     return streams.listing_sentiment_table(streams.read_changelog(spark, where, ("listing_id",)))
+
+
+def stream_review_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's bursts of reviews, from daily counts that the stream keeps."""
+    wh, stream = _stream_inputs(spark, root)
+    where = streams.StreamLocation(wh.area("streams"), "review_bursts")
+    _run(streams.start_changelog(spark, streams.listing_days_stream(stream), where))
+    return episodes.review_bursts(streams.read_changelog(spark, where, ("listing_id", "review_day")))
+
+
+def stream_decline_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert whenever a listing's guests turn dissatisfied."""
+    wh, stream = _stream_inputs(spark, root)
+    where = streams.StreamLocation(wh.area("streams"), "decline_alerts")
+    _run(streams.start_changelog(spark, streams.first_collected_stream(stream), where))
+    return episodes.decline_alerts(streams.read_changelog(spark, where, ("review",)))

@@ -108,6 +108,21 @@ def listing_sentiment_stream(raw_stream: DataFrame) -> DataFrame:
     return unseen_reviews(raw_stream).groupBy("listing_id").agg(*sentiment_counts())
 
 
+def listing_days_stream(raw_stream: DataFrame) -> DataFrame:
+    """Running counts per listing and review day, from which bursts follow; a late review changes an old day."""
+    positive = F.count_if(F.col("sentiment") == "positive").alias("positive_reviews")
+    return unseen_reviews(raw_stream).groupBy("listing_id", "review_day").agg(F.count(F.lit(1)).alias("total_reviews"), positive)
+
+
+def first_collected_stream(raw_stream: DataFrame) -> DataFrame:
+    """Each distinct review (by digest) with its listing and the UTC day on which a row of it was first collected."""
+    rows = clean_review_rows(raw_stream, "scraped_at").withColumn("review", row_digest(*REVIEW_COLUMNS))
+    positive = F.coalesce(F.col("sentiment") == "positive", F.lit(False)).alias("is_positive")
+    # The epoch's seconds give the UTC day in any session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("scraped_at") / 86_400).cast("int"))
+    return rows.groupBy("review", "listing_id", positive).agg(F.min(day).alias("collected"))
+
+
 def full_moon_counts_stream(raw_stream: DataFrame, calendar: DataFrame) -> DataFrame:
     """Running sentiment counts per full-moon flag; calendar repeats multiply rows."""
     flagged = flag_calendar_days(unseen_reviews(raw_stream), calendar)
