@@ -20,6 +20,7 @@ from staylens.llm import (
     simhash,
     tokens,
     toxicity,
+    transcripts,
     vector_search,
 )
 from staylens.llm.texts import held_out, read_table
@@ -100,3 +101,15 @@ def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
     """How many lines each document loses because others share them, and a digest of the text that stays."""
     kept = repeated_lines.drop_repeated_lines(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def chat_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw support chat in one canonical form, with its speakers recovered."""
+    chats = read_table(spark, root, "chat_transcripts")
+    return transcripts.parse_transcripts(chats, transcripts.learn_speakers(chats))
+
+
+def transcript_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Who says what in every raw support chat, one row per turn."""
+    turns = chat_texts(spark, root).select("transcript_id", F.posexplode("turns").alias("turn", "said"))
+    return turns.select("transcript_id", F.col("turn").cast("long").alias("turn"), "said.role", F.col("said.content").alias("text"))

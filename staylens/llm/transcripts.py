@@ -1,11 +1,16 @@
 """Recovering speakers from raw chat transcripts, and writing them in one canonical form.
 
-Transcripts mark speakers in many ways and often not at all. Each line has a
-hidden state: the role that speaks and whether the line opens its turn. A
-hidden Markov model scores how states follow each other and which markers,
-lengths and punctuation they produce; its probabilities are counted from
-transcripts whose roles are known. Viterbi decoding finds the best states of
-all lines together, so an unmarked turn is recovered from its neighbours.
+A transcript is read as paragraphs. One that begins with a speaker marker opens
+that speaker's turn; the others have lost their marker or continue the turn
+before. Each paragraph has a hidden state: who speaks, and whether it opens a
+turn. A hidden Markov model scores how states follow each other and which words
+and line shapes they bring. Viterbi decoding finds the best states of all
+paragraphs together, so an unmarked turn is recovered from its own words and its
+neighbours.
+
+The model needs no labels. Marked paragraphs show how turns begin, and chats
+whose markers take turns without a gap mostly show how they go on. A second
+round learns from the states that the first one finds.
 """
 
 from __future__ import annotations
@@ -19,61 +24,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROLES = ("system", "user", "assistant")
+# Hidden states: a role and whether the paragraph opens its turn.
 STATES = [(role, opens) for role in ROLES for opens in (True, False)]
 # Speaker names as transcripts write them, by role.
-SPEAKERS = {
-    "system": ("system", "instructions", "context"),
-    "user": ("user", "human", "customer", "question", "q", "prompt", "you"),
-    "assistant": ("assistant", "ai", "bot", "agent", "answer", "a", "model", "response"),
-}
+SPEAKERS = {"system": ("system",), "user": ("user", "guest", "human", "q"), "assistant": ("assistant", "agent", "ai", "a")}
 ROLE_OF_NAME = {name: role for role, names in SPEAKERS.items() for name in names}
-MARKER = re.compile(
-    r"^\s*(?:<\|(\w+)\|>|\[(\w+)\]|#{1,4}\s*(\w+)\s*:?(?=\s|$)|\**(\w+)\**\s*(?::|>)(?=\s|$|\*))\**:?\s*", re.IGNORECASE
-)
-# Feature sizes: marker role or none, after a blank line, length class, ends in a question mark, first line.
-SIZES = (len(ROLES) + 1, 2, 4, 2, 2)
-TRAINING_TRANSCRIPTS = 2_000
-
-
-def marker(line: str) -> tuple[str | None, str]:
-    """The role a line's speaker marker names, if any, and the line without it."""
-    found = MARKER.match(line)
-    role = ROLE_OF_NAME.get(next((g for g in found.groups() if g), "").lower()) if found else None
-    return (role, line[found.end() :]) if role else (None, line)
-
-
-def line_features(lines: list[str]) -> np.ndarray:
-    """One row of small numbers per line, as in ``SIZES``."""
-    rows = []
-    for i, line in enumerate(lines):
-        role, rest = marker(line)
-        words = len(rest.split())
-        rows.append(
-            (
-                ROLES.index(role) + 1 if role else 0,
-                int(i > 0 and not lines[i - 1].strip()),
-                int(np.searchsorted((1, 12, 40), words, side="right")),
-                int(rest.rstrip().endswith("?")),
-                int(i == 0),
-            )
-        )
-    return np.array(rows, np.int64).reshape(-1, len(SIZES))
+NAME = f"({'|'.join(ROLE_OF_NAME)})"
+# "Name:", "**Name:**" and "[Name]" before the text, or "### Name" on a line of its own.
+MARKER = re.compile(rf"(?:{NAME}:|\*\*{NAME}:\*\*|\[{NAME}\]|###[ \t]*{NAME}[ \t]*$)", re.IGNORECASE)
+WORDS = re.compile(r"[^\W\d_]+")
+# Transcripts that a model learns from, and the most characters of each that it reads.
+TRAINING_TRANSCRIPTS = 10_000
+TRAINING_CHARACTERS = 100_000
+ROUNDS = 2
+# Signs seen less often say nothing about a state.
+LEAST_SEEN = 3
+# Paragraphs of average chats that every state is assumed to have had beforehand.
+PRIOR_PARAGRAPHS = 5.0
+
+
+@dataclass
+class Paragraph:
+    """Lines of a transcript up to the next marker or blank line; ``role`` is that of the marker, if it has one."""
+
+    role: str | None
+    lines: list[str]
+
+
+def paragraphs(text: str | None) -> list[Paragraph]:
+    """The paragraphs of a transcript, each with the blank lines after it. Text right after a bare marker belongs to it."""
+    found: list[Paragraph] = []
+    blank = True
+    for line in (text or "").replace("\r\n", "\n").split("\n"):
+        marker = MARKER.match(line)
+        if marker:
+            role = ROLE_OF_NAME[next(g for g in marker.groups() if g).lower()]
+            found.append(Paragraph(role, [line[marker.end() :]]))
+        elif not line.strip():
+            if found:
+                found[-1].lines.append(line)
+        elif not found or (blank and any(x.strip() for x in found[-1].lines)):
+            found.append(Paragraph(None, [line]))
+        else:
+            found[-1].lines.append(line)
+        blank = not marker and not line.strip()
+    return found
+
+
+def signs(paragraph: Paragraph) -> list[str]:
+    """What a paragraph shows: its words, its first word, how it ends and whether it is a list."""
+    text = "\n".join(paragraph.lines).strip()
+    words = WORDS.findall(text.lower())
+    return [*set(words), f"^{words[0] if words else ''}", f"end {text[-1:] if text[-1:] in '?!.' else ''}", f"list {text[:2] in ('- ', '* ')}"]
 
 
 @dataclass(frozen=True)
 class SpeakerModel:
-    """Log-probabilities of first states, of state changes, and of each feature's values by state."""
+    """Log-probabilities of first states, of state changes, and of signs by state against all states.
+
+    ``change`` holds for marked paragraphs and ``unmarked`` for the others,
+    which go on with the turn before or open another speaker's.
+    """
 
     first: np.ndarray
     change: np.ndarray
-    emission: tuple[np.ndarray, ...]
-
-    def decode(self, features: np.ndarray) -> list[int]:
-        """The best state of every line, by Viterbi."""
-        scores = sum(e[:, features[:, k]].T for k, e in enumerate(self.emission))
+    unmarked: np.ndarray
+    signs: dict[str, np.ndarray]
+
+    def scores(self, found: list[Paragraph]) -> np.ndarray:
+        """How well each state explains each paragraph. A marker settles the state."""
+        rows = np.zeros((len(found), len(STATES)))
+        for i, p in enumerate(found):
+            if p.role:
+                rows[i] = [0.0 if state == (p.role, True) else -np.inf for state in STATES]
+            else:
+                rows[i] = sum(self.signs[s] for s in signs(p) if s in self.signs)
+        return rows
+
+    def decode(self, scores: np.ndarray) -> list[int]:
+        """The best state of every paragraph, by Viterbi."""
         best, back = self.first + scores[0], []
         for row in scores[1:]:
-            paths = best[:, None] + self.change
+            paths = best[:, None] + (self.change if np.isinf(row).any() else self.unmarked)
             back.append(paths.argmax(axis=0))
             best = paths.max(axis=0) + row
         states = [int(best.argmax())]
@@ -82,76 +114,76 @@ class SpeakerModel:
         return states[::-1]
 
 
-def fit_speakers(sequences: list[tuple[np.ndarray, list[int]]], smoothing: float = 0.5) -> SpeakerModel:
-    """Count states and features of labelled transcripts.
+def sure_states(found: list[Paragraph]) -> list[int | None]:
+    """The states that need no model: of marked paragraphs, and of the others if the markers take turns throughout."""
+    marked = [p.role for p in found if p.role and p.role != "system"]
+    complete = bool(found) and found[0].role is not None and all(a != b for a, b in zip(marked, marked[1:], strict=False))
+    states, role = [], None
+    for p in found:
+        role = p.role or role
+        states.append(STATES.index((role, p.role is not None)) if p.role or complete else None)
+    return states
 
-    Some counts are assumed beforehand, so the model also works without any:
-    a marker opens its role's turn, turns alternate, and the inside of a turn
-    follows its opening.
+
+def state_changes() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Chances of first states, and of changes to marked and to unmarked paragraphs.
+
+    A turn goes on with its own role, or another role's turn opens. Only a
+    marker can open a second turn of the same role.
     """
-    n = len(STATES)
-    first, change = np.full(n, smoothing), np.full((n, n), 0.01)
-    emission = [np.full((n, size), smoothing) for size in SIZES]
-    for s, (role, opens) in enumerate(STATES):
-        first[s] += 5 * opens if role != "assistant" else 0
-        emission[0][s, ROLES.index(role) + 1 if opens else 0] += 20
-        emission[0][s, 0] += 4
-        for t, (next_role, next_opens) in enumerate(STATES):
-            if next_role == role and not next_opens:
-                change[s, t] += 5
-            elif next_opens and next_role != role and next_role != "system":
-                change[s, t] += 5
-    for features, states in sequences:
-        first[states[0]] += 1
-        np.add.at(change, (states[:-1], states[1:]), 1)
-        for k, counts in enumerate(emission):
-            np.add.at(counts, (states, features[:, k]), 1)
-    share = lambda x: np.log(x / x.sum(axis=-1, keepdims=True))
-    return SpeakerModel(share(first), share(change), tuple(map(share, emission)))
-
-
-def learn_speakers(labelled: DataFrame, limit: int = TRAINING_TRANSCRIPTS) -> SpeakerModel:
-    """Fit on at most ``limit`` transcripts with known line roles.
-
-    ``labelled`` has ``text`` and ``line_states``, an array with a role for
-    every line that opens a turn and null for the others. Transcripts whose
-    array does not match their lines or names another role are left out. Only
-    small feature numbers reach the driver.
+    first = np.array([{"user": 0.9, "assistant": 0.05, "system": 0.05}[role] if opens else 1e-9 for role, opens in STATES])
+    change = np.full((len(STATES), len(STATES)), 1e-9)
+    for i, (role, _) in enumerate(STATES):
+        for j, (following, opens) in enumerate(STATES):
+            if not opens:
+                change[i, j] = 0.3 if following == role else 1e-9
+            else:
+                change[i, j] = 0.02 if following == role else 0.01 if following == "system" else 0.6
+    change = np.log(change / change.sum(axis=1, keepdims=True))
+    same = np.array([[opens and following == role for following, opens in STATES] for role, _ in STATES])
+    return np.log(first / first.sum()), change, np.where(same, -30.0, change)
+
+
+def learn_speakers(transcripts: DataFrame, limit: int = TRAINING_TRANSCRIPTS) -> SpeakerModel:
+    """Learn from at most ``limit`` transcripts (column ``text``), chosen by a hash of their text.
+
+    Signs are counted by Spark; those seen a few times reach the driver. Without
+    transcripts only markers and the order of turns decide.
     """
-
-    @F.pandas_udf("array<array<long>>")
-    def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([line_features(t.split("\n")).tolist() for t in texts])
-
-    known = labelled.where("text is not null and line_states is not null")
-    chosen = known.orderBy(F.xxhash64("text")).limit(limit).select(features("text").alias("f"), "line_states")
-    sequences = []
-    for row in chosen.collect():
-        opened = row["line_states"]
-        if len(opened) != len(row["f"]) or not set(opened) <= {*ROLES, None} or not opened or opened[0] is None:
-            continue
-        states, role = [], None
-        for name in opened:
-            role = name or role
-            states.append(STATES.index((role, name is not None)))
-        sequences.append((np.array(row["f"]), states))
-    return fit_speakers(sequences)
+    model = None
+
+    def seen(texts: pd.Series) -> pd.Series:
+        out = []
+        for text in texts:
+            found = paragraphs(text)
+            states = model.decode(model.scores(found)) if model and found else sure_states(found)
+            known = [(s, p) for s, p in zip(states, found, strict=True) if s is not None]
+            out.append([{"state": s, "sign": sign} for s, p in known for sign in ["", *signs(p)]])
+        return pd.Series(out)
+
+    chosen = transcripts.where("text is not null").select("text").orderBy(F.xxhash64("text"), "text").limit(limit)
+    for _ in range(ROUNDS):
+        pairs = F.pandas_udf(seen, "array<struct<state:int,sign:string>>")(F.substring("text", 1, TRAINING_CHARACTERS))
+        counted = chosen.select(F.inline(pairs)).groupBy("sign").pivot("state", list(range(len(STATES)))).count().na.fill(0)
+        counts = {row[0]: np.array(row[1:], float) for row in counted.collect()}
+        sizes = counts.pop("", np.zeros(len(STATES)))  # one for every paragraph
+        share = lambda n: (n + PRIOR_PARAGRAPHS * n.sum() / sizes.sum()) / (sizes + PRIOR_PARAGRAPHS) / (n.sum() / sizes.sum())
+        model = SpeakerModel(*state_changes(), {s: np.log(share(n)) for s, n in counts.items() if n.sum() >= LEAST_SEEN})
+    return model
 
 
 def parse(text: str | None, model: SpeakerModel) -> list[dict[str, str]]:
-    """The turns of one transcript as role and content; neighbouring turns of one role are joined."""
-    if not text or not text.strip():
+    """The turns of one transcript as role and content. Every marker opens a turn; empty turns are left out."""
+    found = paragraphs(text)
+    if not found:
         return []
-    lines = text.split("\n")
     turns: list[tuple[str, list[str]]] = []
-    for line, state in zip(lines, model.decode(line_features(lines)), strict=True):
+    for p, state in zip(found, model.decode(model.scores(found)), strict=True):
         role, opens = STATES[state]
-        named, rest = marker(line)
-        body = rest if opens and named == role else line
-        if not turns or turns[-1][0] != role:
+        if opens or not turns:
             turns.append((role, []))
-        turns[-1][1].append(body)
-    joined = ((role, "\n".join(body).strip()) for role, body in turns)
+        turns[-1][1].extend(p.lines)
+    joined = ((role, "\n".join(lines).strip()) for role, lines in turns)
     return [{"role": role, "content": content} for role, content in joined if content]
 
 
@@ -165,14 +197,14 @@ def parse_transcripts(transcripts: DataFrame, model: SpeakerModel) -> DataFrame:
     """All columns of ``transcripts`` but ``text``, with ``turns`` (role, content) and ``chat``, the canonical text.
 
     Columns named like the results are replaced. Null and blank transcripts
-    have no turns and an empty chat. Repeated rows are returned as often as
-    they come.
+    have no turns and an empty chat. Transcripts of any length are decoded whole.
+    Repeated rows are returned as often as they come.
     """
 
-    @F.pandas_udf("turns array<struct<role:string,content:string>>, chat string")
     def parsed(texts: pd.Series) -> pd.DataFrame:
         turns = [parse(t, model) for t in texts]
         return pd.DataFrame({"turns": turns, "chat": [render(t) for t in turns]})
 
     kept = [c for c in transcripts.columns if c.lower() not in ("text", "turns", "chat")]
-    return transcripts.select(*kept, parsed(F.col("text").cast("string")).alias("__parsed")).select(*kept, "__parsed.*")
+    run = F.pandas_udf(parsed, "turns array<struct<role:string,content:string>>, chat string")
+    return transcripts.select(*kept, run(F.col("text").cast("string")).alias("__parsed")).select(*kept, "__parsed.*")
