@@ -7,10 +7,11 @@ programming over a bitset finds the fullest combination of the other lengths
 that fits beside it. The combination is used for as many sequences as the
 counts allow and removed, until nothing is left.
 
-Spark then numbers the pieces of each length and every piece looks up the
-place of its number in the plan. Numbers are given within buckets of each
-length, whose starts follow from the histogram, so a length shared by a third
-of all documents is numbered by many tasks.
+A piece of full length has a sequence to itself and needs no plan. Spark numbers
+the other pieces of each length, and every piece looks up the place of its
+number in the plan. Numbers are given within buckets of each length, whose
+starts follow from their sizes. A length has more buckets the more pieces share
+it, so one that a third of all documents have is numbered by many tasks.
 """
 
 from __future__ import annotations
@@ -30,9 +31,12 @@ from staylens.session import shared_dir
 
 CAPACITY = 1024
 END_ID = 2
-# Each length is numbered in this many independent buckets. The histogram on
-# the driver has at most CAPACITY * BUCKETS counts.
+# Pieces of a length are numbered in up to this many buckets of a few thousand,
+# and in more only when each would hold over a million. The driver holds a count
+# for each bucket: at most CAPACITY * BUCKETS and one for each million pieces.
 BUCKETS = 128
+BUCKET_ROWS = 2_000
+MOST_BUCKET_ROWS = 1_000_000
 ID_BYTES = 4
 
 
@@ -153,7 +157,12 @@ def packing_plan(counts: dict[int, int], capacity: int = CAPACITY) -> PackingPla
     return PackingPlan(*table.T.copy(), sequences)
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, buckets: int = BUCKETS) -> DataFrame:
+def buckets_for(counts: np.ndarray, rows: int = BUCKET_ROWS, most_rows: int = MOST_BUCKET_ROWS) -> np.ndarray:
+    """How many buckets each length gets for its number of pieces."""
+    return np.maximum(np.clip(-(-counts // rows), 1, BUCKETS), -(-counts // most_rows))
+
+
+def pack(pieces: DataFrame, capacity: int = CAPACITY, rows: int = BUCKET_ROWS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: a place for each piece in as few sequences as found.
 
     ``pieces`` has the columns of :func:`token_pieces`, each ``length`` between 1
@@ -165,24 +174,35 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, buckets: int = BUCKETS) ->
     shared_dir(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     names = pieces.columns
-    bucket = F.pmod(F.xxhash64("doc_id", "piece", "start", "ids_crc32"), F.lit(buckets)).cast("int")
-    stored = pieces.withColumn("__bucket", bucket).checkpoint()
-    sizes = stored.groupBy("length", "__bucket").count().collect()
-    histogram = np.zeros((capacity + 1, buckets), np.int64)
-    for row in sizes:
-        histogram[row["length"], row["__bucket"]] = row["count"]
-    starts = np.cumsum(histogram, axis=1) - histogram
-    plan = packing_plan({k: int(n) for k, n in enumerate(histogram.sum(axis=1)) if n}, capacity)
+    stored = pieces.checkpoint()
+    full, others = stored.where(F.col("length") == capacity), stored.where(F.col("length") < capacity)
+    counts = np.zeros(capacity + 1, np.int64)
+    for row in others.groupBy("length").count().collect():
+        counts[row["length"]] = row["count"]
+    plan = packing_plan({k: int(n) for k, n in enumerate(counts) if n}, capacity)
+
+    buckets = buckets_for(counts, rows)
+    own_hash = F.xxhash64("doc_id", "piece", "start", "ids_crc32")
+    dealt = others.withColumn("__bucket", F.pmod(own_hash, F.get(F.lit(buckets.tolist()), F.col("length").cast("int"))).cast("int"))
+    first = np.cumsum(buckets) - buckets  # of each length's buckets among those of all lengths
+    sizes = np.zeros(int(buckets.sum()), np.int64)
+    for row in dealt.groupBy("length", "__bucket").count().toLocalIterator():
+        sizes[first[row["length"]] + row["__bucket"]] = row["count"]
+    starts = np.cumsum(sizes) - sizes
+    starts -= np.repeat(starts[first], buckets)
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, bucket: pd.Series, number: pd.Series) -> pd.DataFrame:
         lengths = length.to_numpy(np.int64)
-        sequence, offset = plan.place(lengths, starts[lengths, bucket.to_numpy()] + number.to_numpy(np.int64) - 1)
-        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+        numbers = starts[first[lengths] + bucket.to_numpy()] + number.to_numpy(np.int64) - 1
+        return pd.DataFrame(dict(zip(("sequence_id", "offset"), plan.place(lengths, numbers), strict=True)))
 
     order = "row_number() over (partition by length, __bucket order by doc_id, piece, start, ids_crc32)"
-    numbered = stored.withColumn("__number", F.expr(order))
-    return numbered.withColumn("__place", place("length", "__bucket", "__number")).select(*names, "__place.*")
+    numbered = dealt.withColumn("__number", F.expr(order))
+    shared = numbered.withColumn("__place", place("length", "__bucket", "__number")).select(*names, "__place.*")
+    # Sequences of one full piece count down from -1, the others up from 0.
+    alone = full.select(*names, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return shared.unionByName(alone)
 
 
 def pack_documents(documents: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID, folder: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import zlib
 from collections import defaultdict
@@ -111,3 +112,20 @@ def test_repeated_and_missing_rows(spark):
     assert packing.pack_documents(table.limit(0)).count() == 0
     assert tokens.token_counts(table.limit(0)).count() == 0
     assert tokens.token_counts(table).count() == 3
+
+
+def test_common_lengths_are_numbered_in_several_buckets(spark):
+    lengths = [7] * 50 + [3] * 45 + [10] * 20 + [1, 2, 2]
+    rows = [(i, 0, 0, n, i) for i, n in enumerate(lengths)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long").repartition(4)
+    for per_bucket in (3, 2_000):
+        found = packing.pack(pieces, capacity=10, rows=per_bucket).collect()
+        assert sorted(r["doc_id"] for r in found) == list(range(len(rows)))
+        sequences = {}
+        for r in found:
+            sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+        assert len(sequences) == 20 + 50
+        for places in sequences.values():
+            ends = [0, *itertools.accumulate(n for _, n in sorted(places))]
+            assert [o for o, _ in sorted(places)] == ends[:-1] and ends[-1] <= 10
+    assert packing.buckets_for(np.array([0, 1, 9_000, 10**6, 10**9])).tolist() == [1, 1, 5, 128, 1000]
