@@ -45,6 +45,7 @@ KEPT_CHUNKS = 600_000
 KEPT_LENGTH = 48
 # Beginnings of words kept per worker, about 150 MB.
 KEPT_BEGINNINGS = 800_000
+KEPT_PAIRS = 1_000_000
 
 
 def chunks(text: str) -> list[str]:
@@ -107,7 +108,6 @@ class ChunkTotals(dict[str, int]):
         if len(chunk) <= KEPT_LENGTH:
             if len(self) >= KEPT_CHUNKS:
                 self.clear()
-                self.counter.stable.clear()
             self[chunk] = total
         return total
 
@@ -146,6 +146,8 @@ class PrefixCounter:
     def fits(self, before: bytes, token: bytes) -> bool:
         """Whether BPE leaves ``before`` and ``token`` as they are when they stand together."""
         fits = self.merge(before + token) == ([before, token] if before else [token])
+        if len(self.stable) >= KEPT_PAIRS:
+            self.stable.clear()
         self.stable[before, token] = fits
         return fits
 

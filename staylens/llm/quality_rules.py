@@ -9,6 +9,7 @@ when enough of its words stand in content lines.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,8 @@ WINDOW = 8
 MIN_CONTENT_SHARE = 0.5
 # Labelled documents per class that the line labeller is fitted on, at most.
 TRAINING_DOCUMENTS = 2_000
+# Neighbouring lines taken of each of them, at most.
+TRAINING_LINES = 500
 CONTENT, BOILERPLATE = 0, 1
 REPORT = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, content_share double"
 
@@ -120,12 +123,23 @@ def fit_labeller(
     return LineLabeller(emission, transition)
 
 
+def training_run(text: str | None) -> np.ndarray:
+    """The line features that a text gives to the fit."""
+    features = line_style(text).features
+    start = zlib.crc32((text or "").encode()) % max(1, len(features) - TRAINING_LINES + 1)
+    return features[start : start + TRAINING_LINES]
+
+
 def learn_labeller(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LineLabeller:
-    """Fit on at most ``limit`` labelled documents of either quality; only their line features reach the driver."""
+    """Fit on at most ``limit`` labelled documents of either quality; only their line features reach the driver.
+
+    Of a text with more than ``TRAINING_LINES`` lines a run of that many is
+    used, from a place that a hash of the text decides.
+    """
 
     @F.pandas_udf("array<binary>")
     def lines(texts: pd.Series) -> pd.Series:
-        return pd.Series([[np.packbits(r.astype(bool)).tobytes() for r in line_style(t).features] for t in texts])
+        return pd.Series([[np.packbits(r.astype(bool)).tobytes() for r in training_run(t)] for t in texts])
 
     rows = with_labels(documents, training_labels(labels, "quality", limit)).select(lines("text").alias("f"), "label").collect()
     unpack = lambda f: np.unpackbits(np.frombuffer(b"".join(f), np.uint8).reshape(len(f), -1), axis=1)

@@ -92,3 +92,10 @@ def test_classifier_without_labels_keeps_everything(spark):
     model = quality_model.learn_quality(table, labels.limit(0))
     assert quality_model.keep_good_documents(table, model).count() == 12
     assert quality_model.keep_good_documents(table.limit(0), model).count() == 0
+
+
+def test_long_texts_give_a_bounded_run_of_lines():
+    short, long = ("\n".join(f"made up line {i}" for i in range(n)) for n in (30, 9_000))
+    assert (quality_rules.training_run(short) == quality_rules.line_style(short).features).all()
+    assert len(quality_rules.training_run(long)) == quality_rules.TRAINING_LINES
+    assert len(quality_rules.training_run(None)) == len(quality_rules.line_style(None).features)

@@ -129,3 +129,14 @@ def test_common_lengths_are_numbered_in_several_buckets(spark):
             ends = [0, *itertools.accumulate(n for _, n in sorted(places))]
             assert [o for o, _ in sorted(places)] == ends[:-1] and ends[-1] <= 10
     assert packing.buckets_for(np.array([0, 1, 9_000, 10**6, 10**9])).tolist() == [1, 1, 5, 128, 1000]
+
+
+def test_pair_table_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr("staylens.llm.bytebpe.KEPT_PAIRS", 50)
+    rnd = random.Random(8)
+    counter = tokens.counter(tokens.read_vocabulary())
+    library = Tokenizer.from_str(tokens.read_vocabulary())
+    for _ in range(20):  # made-up texts without blanks
+        text = "".join(rnd.choice("abcdeé日ж") for _ in range(400))
+        assert counter.total(text) == len(library.encode(text, add_special_tokens=False).ids)
+    assert len(counter.stable) <= 50
