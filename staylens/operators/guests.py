@@ -1,17 +1,22 @@
-"""What guest accounts tell about listings: which of them share their guests."""
+"""What guest accounts tell about listings: which of them share their guests, and how they compare without lenient ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.histories import clean_guest_reviews
+from staylens.operators.histories import clean_guest_reviews, is_positive
 from staylens.operators.joins import hot_keys, salted_join, sized_join
+from staylens.session import shared_dir
 
 # Listings of one account that a task pairs with all its others. An account with more is spread over several tasks.
 LISTINGS_PER_TASK = 2_000
 # Accounts that two listings must share.
 COMMON_GUESTS = 2
+# How strongly effects are held near zero: as by this many average reviews.
+SHRINKAGE = 5.0
+# Largest error of an adjusted share, as a fraction of one.
+ACCURACY = 1e-6
 
 
 def also_reviewed_listings(guest_reviews: DataFrame) -> DataFrame:
@@ -51,3 +56,55 @@ def also_reviewed_listings(guest_reviews: DataFrame) -> DataFrame:
         (F.col("common_guests") * F.lit(100.0) / F.col("guests")).alias("share_pct"),
         (F.col("common_guests") * accounts.cast("double") / (F.col("guests").cast("double") * F.col("_others"))).alias("lift"),
     )
+
+
+def adjusted_listing_scores(guest_reviews: DataFrame, shrinkage: float = SHRINKAGE, accuracy: float = ACCURACY) -> DataFrame:
+    """Each listing's positive share with the leniency of its guests taken out.
+
+    Whether a review is positive is explained by the overall share, an effect of
+    the listing and one of the guest account, with both kinds of effects held
+    near zero (ridge regression). ``adjusted_rate_pct`` is the overall share
+    plus the listing's effect, and may lie outside 0 to 100.
+
+    With the guests' effects eliminated, a linear system over the listings
+    remains, which conjugate gradients solve. A step joins the counts per
+    listing and guest with one number per listing and one per guest; only sums
+    reach the driver. No eigenvalue of the system is below ``shrinkage``, so the
+    length of the residual proves the accuracy.
+    """
+    shared_dir(guest_reviews.sparkSession)
+    reviews = clean_guest_reviews(guest_reviews).select("listing_id", "reviewer_id", is_positive().cast("int").alias("y"))
+    counts = reviews.groupBy("listing_id", "reviewer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y")).checkpoint()
+    overall = counts.agg(F.sum("y") / F.sum("n")).first()[0] or 0.0
+    weight = lambda total: 1 / (total + F.lit(shrinkage))
+
+    def through_guests(values: DataFrame) -> DataFrame:
+        """Per listing, what its guests' effects take from it when they explain ``v``, summed per guest."""
+        return counts.join(values, "reviewer_id").groupBy(F.col("listing_id").alias("_id")).agg(F.sum(F.col("n") * F.col("v")).alias("taken"))
+
+    excess = F.sum("y") - overall * F.sum("n")
+    guests = counts.groupBy("reviewer_id").agg((excess * weight(F.sum("n"))).alias("v"))
+    own = counts.groupBy("listing_id").agg(F.sum("n").alias("total"), F.sum("y").alias("positive"), excess.alias("excess"))
+    state = own.join(through_guests(guests), own["listing_id"] == F.col("_id")).select(
+        "listing_id", "total", "positive", F.lit(0.0).alias("effect"), (F.col("excess") - F.col("taken")).alias("r")
+    )
+    scaled = F.col("r") * weight(F.col("total"))
+    state = state.withColumn("p", scaled).checkpoint()
+    length, fit = state.agg(F.sum(F.col("r") ** 2), F.sum(F.col("r") * scaled)).first()
+    while (length or 0.0) > (accuracy * shrinkage) ** 2:
+        step = state.select("listing_id", "p")
+        guests = counts.join(step, "listing_id").groupBy("reviewer_id").agg(F.sum(F.col("n") * F.col("p")).alias("s"))
+        sizes = counts.groupBy("reviewer_id").agg(weight(F.sum("n")).alias("w"))
+        taken = through_guests(guests.join(sizes, "reviewer_id").select("reviewer_id", (F.col("s") * F.col("w")).alias("v")))
+        q = ((F.col("total") + shrinkage) * F.col("p") - F.col("taken")).alias("q")
+        moved = state.join(taken, state["listing_id"] == taken["_id"]).select(*state.columns, q).checkpoint()
+        alpha = fit / moved.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
+        moved = moved.withColumns({"effect": F.col("effect") + alpha * F.col("p"), "r": F.col("r") - alpha * F.col("q")})
+        length, next_fit = moved.agg(F.sum(F.col("r") ** 2), F.sum(F.col("r") * scaled)).first()
+        state, fit = moved.withColumn("p", scaled + next_fit / fit * F.col("p")).drop("q"), next_fit
+    return state.select(
+        "listing_id",
+        F.col("total").alias("total_reviews"),
+        (F.col("positive") * F.lit(100.0) / F.col("total")).alias("positive_rate_pct"),
+        ((F.col("effect") + overall) * 100).alias("adjusted_rate_pct"),
+    )

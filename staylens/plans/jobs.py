@@ -134,6 +134,11 @@ def also_reviewed_listings(spark: SparkSession, root: str) -> DataFrame:
     return guests.also_reviewed_listings(_wh(spark, root).raw("guest_reviews"))
 
 
+def adjusted_listing_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's positive share with the leniency of its guests taken out."""
+    return guests.adjusted_listing_scores(_wh(spark, root).raw("guest_reviews"))
+
+
 def next_review_wait(spark: SparkSession, root: str) -> DataFrame:
     """How long listings wait for their next review, by the sentiment of the one before."""
     return episodes.next_review_wait(_wh(spark, root).table("stg_reviews"))

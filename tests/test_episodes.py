@@ -156,6 +156,25 @@ def test_listings_that_share_guests(spark, monkeypatch):
     assert rows_of(found.collect()) == rows_of(expected) != []
 
 
+def test_adjusted_scores_equal_a_direct_solution(spark):
+    rnd = random.Random(12)
+    visits = [(rnd.choice([1, 1, *range(2, 30)]), rnd.randrange(12), rnd.random() < 0.6, i) for i in range(300)]
+    raw = [(g, k, f"2020-01-01 00:{i // 60:02}:{i % 60:02}", "Ann", "positive" if y else None) for g, k, y, i in visits]
+    listings, accounts = sorted({v[1] for v in visits}), sorted({v[0] for v in visits})
+    design = np.array([[k == x for x in listings] + [g == x for x in accounts] for g, k, _, _ in visits], float)
+    y = np.array([v[2] for v in visits], float)
+    effects = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ (y - y.mean()))
+    expected = {k: 100 * (y.mean() + e) for k, e in zip(listings, effects, strict=False)}
+    table = spark.createDataFrame(raw + raw[:20], RAW_SCHEMAS["guest_reviews"])
+    found = {r["listing_id"]: r for r in guests.adjusted_listing_scores(table).collect()}
+    assert set(found) == set(expected)
+    for k, r in found.items():
+        own = [v[2] for v in visits if v[1] == k]
+        assert abs(r["adjusted_rate_pct"] - expected[k]) < 1e-3
+        assert (r["total_reviews"], round(r["positive_rate_pct"], 6)) == (len(own), round(100 * sum(own) / len(own), 6))
+    assert guests.adjusted_listing_scores(table.limit(0)).collect() == []
+
+
 def test_every_model_answers_sql(spark, odd_dir):
     counts = Counter({r["model"]: r["row_count"] for r in jobs.model_views(spark, odd_dir).collect()})
     assert len(counts) == 14 and set(WAREHOUSE_TABLES) < set(counts)
