@@ -5,6 +5,11 @@ kept, and the folder of the input tables, from which models are learned. Its
 result is written as Parquet and read back as the next stage's input, so a
 failure repeats one stage. All stages but the last return the columns of
 ``documents``.
+
+Documents with a null, empty or blank text are rejected by the rules. A null id
+is kept; of near copies one with an id stays if there is one. Further columns
+are carried along up to the last stage, whose result replaces them. An empty
+corpus gives an empty result.
 """
 
 from __future__ import annotations
