@@ -8,13 +8,16 @@ at a time, until the prefixes hold enough candidates. Those are compared
 exactly.
 
 Vectors are dealt to shards by a hash of their id, each with a forest of its
-own, and blocks of queries visit all shards. No value of a vector, however
-common, makes one shard larger than others.
+own. A task reads one shard, builds its forest and then lets the queries stream
+past it, so only the shard has to fit in memory. Queries are split into blocks
+only to bound the time of a task. No value of a vector, however common, makes
+one shard larger than others.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,8 +28,12 @@ TREES = 16
 BITS = 32
 # Entries found in all trees before a query stops ascending, as a share of trees times shard size.
 CANDIDATE_SHARE = 0.06
-SHARD_ROWS = 10_000
-QUERY_ROWS = 4_000
+# Vectors of a shard. Every shard gets a copy of every query, so large tables get larger shards, up to the second number.
+SHARD_ROWS, MAX_SHARD_ROWS = 10_000, 100_000
+# Shards that a table has before they grow.
+SHARDS = 1_000
+# Queries that a task answers. Every block of queries needs a copy of every vector.
+QUERY_ROWS = 500_000
 SEED = 7
 
 
@@ -100,11 +107,45 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def first_of_each_id(rows: pd.DataFrame, previous: int | None) -> pd.DataFrame:
+    """Rows in order of ``vec_id`` without repeated ids; ``previous`` is the last id of the rows before."""
+    ids = rows["vec_id"].to_numpy()
+    new = np.ones(len(ids), bool)
+    new[1:] = ids[1:] != ids[:-1]
+    new[0] = previous is None or ids[0] != previous
+    return rows[new]
+
+
+def search_cells(batches: Iterator[pd.DataFrame], k: int, share: float) -> Iterator[pd.DataFrame]:
+    """Answer the queries of each cell; its vectors come first, then its queries, both in order of their ids."""
+    current, own, forest, previous = None, [], None, None
+    for batch in batches:
+        for (cell, asks), rows in batch.groupby(["cell", "asks"], sort=False):
+            if current is None or cell != current[0]:
+                own, forest = [], None
+            if (cell, asks) != current:
+                current, previous = (cell, asks), None
+            last = int(rows["vec_id"].iloc[-1])
+            rows, previous = first_of_each_id(rows, previous), last
+            if rows.empty:
+                continue
+            ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_numpy())
+            if not asks:
+                own.append((ids, vectors))
+                continue
+            if forest is None and own:
+                forest, own = PrefixForest(*map(np.concatenate, zip(*own))), []
+            found = forest.nearest(ids, vectors, k, share) if forest else []
+            yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype(
+                {"query_id": "int64", "vec_id": "int64", "score": "float64"}
+            )
+
+
 def nearest_vectors(
     embeddings: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    shard_rows: int = SHARD_ROWS,
+    shard_rows: int | None = None,
     query_rows: int = QUERY_ROWS,
     share: float = CANDIDATE_SHARE,
 ) -> DataFrame:
@@ -113,30 +154,24 @@ def nearest_vectors(
     Both tables need ``vec_id`` and ``embedding``, of one dimension; other
     columns are ignored. Null, empty and zero vectors, and those with null or
     non-finite components, take no part. Rows with the query's id are not its
-    neighbours. With fewer than ``k`` candidates all are returned, and an
-    empty table gives an empty result.
+    neighbours. Of rows that share an id, the one whose vector sorts first
+    counts. With fewer than ``k`` candidates all are returned, and an empty
+    table gives an empty result.
     """
     points, asked = usable_vectors(embeddings), usable_vectors(queries)
-    shards = max(1, math.ceil(points.count() / shard_rows))
-    groups = max(1, math.ceil(asked.count() / query_rows))
-    deal = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
+    rows = points.count()
+    shards = max(1, math.ceil(rows / (shard_rows or min(MAX_SHARD_ROWS, max(SHARD_ROWS, rows // SHARDS)))))
+    blocks = max(1, math.ceil(asked.count() / query_rows))
+    deal = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n))
     everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    points = points.select("*", deal(shards, 1).alias("shard"), everywhere(groups).alias("block"))
-    asked = asked.select("*", everywhere(shards).alias("shard"), deal(groups, 2).alias("block"))
-
-    def search(own: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(own) and len(queries):
-            forest = PrefixForest(own["vec_id"].to_numpy(), np.stack(own["embedding"].to_numpy()))
-            found = forest.nearest(queries["vec_id"].to_numpy(), np.stack(queries["embedding"].to_numpy()), k, share)
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype(
-            {"query_id": "int64", "vec_id": "int64", "score": "float64"}
-        )
-
+    # A cell is one shard with one block of queries.
+    points = points.select("*", deal(shards, 1).alias("shard"), everywhere(blocks).alias("block"), F.lit(False).alias("asks"))
+    asked = asked.select("*", everywhere(shards).alias("shard"), deal(blocks, 2).alias("block"), F.lit(True).alias("asks"))
+    cells = points.unionByName(asked).select((F.col("shard") * blocks + F.col("block")).alias("cell"), "asks", "vec_id", "embedding")
     found = (
-        points.groupBy("shard", "block")
-        .cogroup(asked.groupBy("shard", "block"))
-        .applyInPandas(search, "query_id long, vec_id long, score double")
+        cells.repartition("cell")
+        .sortWithinPartitions("cell", "asks", "vec_id", "embedding")
+        .mapInPandas(lambda batches: search_cells(batches, k, share), "query_id long, vec_id long, score double")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
