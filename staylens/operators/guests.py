@@ -1,8 +1,10 @@
-"""What guest accounts tell about listings: which of them share their guests, and how they compare without lenient ones."""
+"""What guest accounts tell about listings: which of them share their guests, how they compare without lenient ones, and which accounts are central."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.histories import clean_guest_reviews, is_positive
@@ -17,6 +19,10 @@ COMMON_GUESTS = 2
 SHRINKAGE = 5.0
 # Largest error of an adjusted share, as a fraction of one.
 ACCURACY = 1e-6
+# Chance that a reader of reviews follows one more instead of starting anew.
+FOLLOW = 0.85
+# Largest error of an influence, before it is multiplied by the square root of the account's reviews.
+INFLUENCE_ACCURACY = 1e-4
 
 
 def also_reviewed_listings(guest_reviews: DataFrame) -> DataFrame:
@@ -58,6 +64,38 @@ def also_reviewed_listings(guest_reviews: DataFrame) -> DataFrame:
     )
 
 
+def _through_accounts(counts: DataFrame, values: DataFrame) -> DataFrame:
+    """Per item, the sum over its reviews of ``v``, a value of the account that wrote them."""
+    return counts.join(values, "account").groupBy(F.col("item").alias("_id")).agg(F.sum(F.col("n") * F.col("v")).alias("taken"))
+
+
+def _solve(counts: DataFrame, items: DataFrame, weight: Callable[[Column], Column], residual: float) -> DataFrame:
+    """``items`` with ``x``, the solution of a linear system that couples items through the accounts they share.
+
+    ``counts`` holds the reviews ``n`` per ``item`` and ``account``. Every item
+    has a ``diagonal`` and a right side ``r``. Its equation is ``diagonal * x``
+    less, for each of its reviews, the reviewer's sum of ``n * x`` times
+    ``weight`` of all the reviewer's reviews, equals ``r``.
+
+    Conjugate gradients solve it until the length of what is left of the right
+    sides falls to ``residual``. A step joins the counts with one number per item
+    and one per account; only sums reach the driver.
+    """
+    scaled = F.col("r") / F.col("diagonal")
+    state = items.withColumns({"x": F.lit(0.0), "p": scaled}).checkpoint()
+    length, fit = state.agg(F.sum(F.col("r") ** 2), F.sum(F.col("r") * scaled)).first()
+    while (length or 0.0) > residual**2:
+        accounts = counts.join(state.select("item", "p"), "item").groupBy("account")
+        taken = _through_accounts(counts, accounts.agg((F.sum(F.col("n") * F.col("p")) * weight(F.sum("n"))).alias("v")))
+        q = (F.col("diagonal") * F.col("p") - F.col("taken")).alias("q")
+        moved = state.join(taken, state["item"] == taken["_id"]).select(*state.columns, q).checkpoint()
+        alpha = fit / moved.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
+        moved = moved.withColumns({"x": F.col("x") + alpha * F.col("p"), "r": F.col("r") - alpha * F.col("q")})
+        length, next_fit = moved.agg(F.sum(F.col("r") ** 2), F.sum(F.col("r") * scaled)).first()
+        state, fit = moved.withColumn("p", scaled + next_fit / fit * F.col("p")).drop("q"), next_fit
+    return state.drop("r", "p", "diagonal")
+
+
 def adjusted_listing_scores(guest_reviews: DataFrame, shrinkage: float = SHRINKAGE, accuracy: float = ACCURACY) -> DataFrame:
     """Each listing's positive share with the leniency of its guests taken out.
 
@@ -67,44 +105,66 @@ def adjusted_listing_scores(guest_reviews: DataFrame, shrinkage: float = SHRINKA
     plus the listing's effect, and may lie outside 0 to 100.
 
     With the guests' effects eliminated, a linear system over the listings
-    remains, which conjugate gradients solve. A step joins the counts per
-    listing and guest with one number per listing and one per guest; only sums
-    reach the driver. No eigenvalue of the system is below ``shrinkage``, so the
-    length of the residual proves the accuracy.
+    remains. None of its eigenvalues is below ``shrinkage``, so the length of the
+    residual proves the accuracy.
     """
     shared_dir(guest_reviews.sparkSession)
-    reviews = clean_guest_reviews(guest_reviews).select("listing_id", "reviewer_id", is_positive().cast("int").alias("y"))
-    counts = reviews.groupBy("listing_id", "reviewer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y")).checkpoint()
+    reviews = clean_guest_reviews(guest_reviews).select(
+        F.col("listing_id").alias("item"), F.col("reviewer_id").alias("account"), is_positive().cast("int").alias("y")
+    )
+    counts = reviews.groupBy("item", "account").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y")).checkpoint()
     overall = counts.agg(F.sum("y") / F.sum("n")).first()[0] or 0.0
     weight = lambda total: 1 / (total + F.lit(shrinkage))
-
-    def through_guests(values: DataFrame) -> DataFrame:
-        """Per listing, what its guests' effects take from it when they explain ``v``, summed per guest."""
-        return counts.join(values, "reviewer_id").groupBy(F.col("listing_id").alias("_id")).agg(F.sum(F.col("n") * F.col("v")).alias("taken"))
-
     excess = F.sum("y") - overall * F.sum("n")
-    guests = counts.groupBy("reviewer_id").agg((excess * weight(F.sum("n"))).alias("v"))
-    own = counts.groupBy("listing_id").agg(F.sum("n").alias("total"), F.sum("y").alias("positive"), excess.alias("excess"))
-    state = own.join(through_guests(guests), own["listing_id"] == F.col("_id")).select(
-        "listing_id", "total", "positive", F.lit(0.0).alias("effect"), (F.col("excess") - F.col("taken")).alias("r")
+    taken = _through_accounts(counts, counts.groupBy("account").agg((excess * weight(F.sum("n"))).alias("v")))
+    own = counts.groupBy("item").agg(F.sum("n").alias("total"), F.sum("y").alias("positive"), excess.alias("excess"))
+    items = own.join(taken, own["item"] == taken["_id"]).select(
+        "item", "total", "positive", (F.col("total") + F.lit(shrinkage)).alias("diagonal"), (F.col("excess") - F.col("taken")).alias("r")
     )
-    scaled = F.col("r") * weight(F.col("total"))
-    state = state.withColumn("p", scaled).checkpoint()
-    length, fit = state.agg(F.sum(F.col("r") ** 2), F.sum(F.col("r") * scaled)).first()
-    while (length or 0.0) > (accuracy * shrinkage) ** 2:
-        step = state.select("listing_id", "p")
-        guests = counts.join(step, "listing_id").groupBy("reviewer_id").agg(F.sum(F.col("n") * F.col("p")).alias("s"))
-        sizes = counts.groupBy("reviewer_id").agg(weight(F.sum("n")).alias("w"))
-        taken = through_guests(guests.join(sizes, "reviewer_id").select("reviewer_id", (F.col("s") * F.col("w")).alias("v")))
-        q = ((F.col("total") + shrinkage) * F.col("p") - F.col("taken")).alias("q")
-        moved = state.join(taken, state["listing_id"] == taken["_id"]).select(*state.columns, q).checkpoint()
-        alpha = fit / moved.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
-        moved = moved.withColumns({"effect": F.col("effect") + alpha * F.col("p"), "r": F.col("r") - alpha * F.col("q")})
-        length, next_fit = moved.agg(F.sum(F.col("r") ** 2), F.sum(F.col("r") * scaled)).first()
-        state, fit = moved.withColumn("p", scaled + next_fit / fit * F.col("p")).drop("q"), next_fit
-    return state.select(
-        "listing_id",
+    return _solve(counts, items, weight, accuracy * shrinkage).select(
+        F.col("item").alias("listing_id"),
         F.col("total").alias("total_reviews"),
         (F.col("positive") * F.lit(100.0) / F.col("total")).alias("positive_rate_pct"),
-        ((F.col("effect") + overall) * 100).alias("adjusted_rate_pct"),
+        ((F.col("x") + overall) * 100).alias("adjusted_rate_pct"),
+    )
+
+
+def account_influence(guest_reviews: DataFrame, listings: DataFrame, follow: float = FOLLOW, accuracy: float = INFLUENCE_ACCURACY) -> DataFrame:
+    """How central each guest and host is among all accounts that reviews connect; 1 is the average.
+
+    Takes raw reviews with a ``reviewer_id`` and current listings with a
+    ``host_id``, one row per listing. A reader follows reviews at random, from a
+    guest to a host and back, and with probability ``1 - follow`` starts again at
+    any account (PageRank). ``influence`` is how often the reader meets the
+    account, against the average. So a guest counts for more when few others
+    reviewed the same hosts. ``total_reviews`` counts the reviews between known
+    hosts and guests; accounts without any are only met at a start.
+
+    With the guests eliminated, a linear system over the hosts remains. The error
+    of a result is at most ``accuracy`` times the square root of its reviews.
+    """
+    shared_dir(guest_reviews.sparkSession)
+    reviews = clean_guest_reviews(guest_reviews).select("reviewer_id", "listing_id")
+    owners = listings.where(F.col("host_id").isNotNull()).select(F.col("listing_id").alias("_listing"), F.col("host_id").alias("item"))
+    visits = reviews.groupBy("reviewer_id", "listing_id").agg(F.count(F.lit(1)).alias("n"))
+    links = sized_join(visits, owners, "listing_id", "_listing")
+    # Reviews of unknown hosts stay, with a null host, for the sake of the guests who wrote them.
+    every = links.groupBy("item", F.col("reviewer_id").alias("account")).agg(F.sum("n").alias("n")).checkpoint()
+    counts = every.where(F.col("item").isNotNull())
+    weight = lambda total: follow**2 / total
+    starts = _through_accounts(counts, counts.groupBy("account").agg((follow / F.sum("n")).alias("v")))
+    own = counts.groupBy("item").agg(F.sum("n").alias("total"))
+    items = own.join(starts, own["item"] == starts["_id"]).select(
+        "item", "total", F.col("total").cast("double").alias("diagonal"), (F.col("taken") + 1).alias("r")
+    )
+    solved = _solve(counts, items, weight, accuracy * (1 - follow**2))
+    row = lambda kind, account, total, met: [F.lit(kind).alias("kind"), account.alias("account_id"), total.alias("total_reviews"), met.alias("_met")]
+    none, known = F.lit(0).cast("long"), F.col("total").isNotNull()
+    hosts = owners.select(F.col("item").alias("_host")).distinct().join(solved, F.col("_host") == F.col("item"), "left")
+    hosts = hosts.select(*row("host", F.col("_host"), F.coalesce("total", none), F.when(known, F.col("total") * F.col("x")).otherwise(1.0)))
+    guests = every.join(solved.select("item", "x"), "item", "left").groupBy("account").agg(
+        F.coalesce(F.sum(F.when(F.col("x").isNotNull(), F.col("n"))), none).alias("total"),
+        (F.coalesce(F.sum(F.col("n") * F.col("x")), F.lit(0.0)) * follow + 1).alias("met"),
     )
+    both = hosts.unionByName(guests.select(*row("guest", F.col("account"), F.col("total"), F.col("met")))).checkpoint()
+    return both.select("kind", "account_id", "total_reviews", (F.col("_met") / both.agg(F.avg("_met")).scalar()).alias("influence"))

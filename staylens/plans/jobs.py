@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import episodes, filters, guests, histories, quality, reports, sentiment_model, statistics, summaries
+from staylens.operators import episodes, filters, guests, histories, quality, ranges, reports, sentiment_model, statistics, summaries
 from staylens.operators.cleaning import clean_reviews as _clean_reviews
 from staylens.operators.cleaning import new_review_rows
 from staylens.operators.metrics import (
@@ -139,6 +139,18 @@ def adjusted_listing_scores(spark: SparkSession, root: str) -> DataFrame:
     return guests.adjusted_listing_scores(_wh(spark, root).raw("guest_reviews"))
 
 
+def account_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How central each guest and host is among the accounts that reviews connect."""
+    wh = _wh(spark, root)
+    return guests.account_influence(wh.raw("guest_reviews"), wh.table("stg_listings_current"))
+
+
+def reviews_near_full_moon(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews written within three days of a full moon, since guests don't write on the day they stay."""
+    wh = _wh(spark, root)
+    return ranges.reviews_near_full_moon(wh.table("stg_reviews"), wh.table("stg_full_moon_dates"))
+
+
 def next_review_wait(spark: SparkSession, root: str) -> DataFrame:
     """How long listings wait for their next review, by the sentiment of the one before."""
     return episodes.next_review_wait(_wh(spark, root).table("stg_reviews"))
