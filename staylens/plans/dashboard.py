@@ -1,7 +1,7 @@
 """One dashboard refresh as one Spark job.
 
 A refresh first loads the filter options (room types, host names and the
-slider bounds) from the whole fact table, then computes the KPI row and six
+slider bounds) of the whole fact table, then computes the KPI row and six
 reports over the rows that pass one filter state. The ten results are
 returned together in a long layout, one row per result row:
 
@@ -10,8 +10,9 @@ returned together in a long layout, one row per result row:
 
 Every report is a separate aggregation over a scan of the stored fact table
 that reads only the columns it needs, with the filter pushed into the scan;
-the union runs them in one job. Only the single row of slider bounds reaches
-the driver, and only when no filter state is given.
+the union runs them in one job. The options come from the small table stored
+beside the fact table. Only the single row of slider bounds reaches the driver,
+and only when no filter state is given.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from staylens.operators import reports
 from staylens.operators.filters import ReviewFilter, apply_filter, opening_state
 
 OPTION_REPORTS: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = (
-    ("room_type_options", reports.room_type_options),
-    ("host_options", reports.host_options),
-    ("filter_bounds", reports.filter_bounds),
+    ("room_type_options", reports.offered_room_types),
+    ("host_options", reports.offered_hosts),
+    ("filter_bounds", reports.offered_bounds),
 )
 
 FILTERED_REPORTS: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = (
@@ -47,16 +48,16 @@ def as_records(name: str, result: DataFrame) -> DataFrame:
     return result.select(F.lit(name).alias("report"), record.alias("payload"))
 
 
-def dashboard_refresh(fact: DataFrame, state: ReviewFilter | None = None) -> DataFrame:
-    """Options over ``fact``, then the KPI row and six reports for ``state``.
+def dashboard_refresh(fact: DataFrame, options: DataFrame, state: ReviewFilter | None = None) -> DataFrame:
+    """The stored ``options`` of ``fact``, then the KPI row and six reports for ``state``.
 
     Without a state the dashboard's opening state is used, built from the
     slider bounds of the whole table.
     """
     if state is None:
-        state = opening_state(reports.filter_bounds(fact).first())
+        state = opening_state(reports.offered_bounds(options).first())
     shown = apply_filter(fact, state)
-    parts = [as_records(name, fn(fact)) for name, fn in OPTION_REPORTS]
+    parts = [as_records(name, fn(options)) for name, fn in OPTION_REPORTS]
     parts += [as_records(name, fn(shown)) for name, fn in FILTERED_REPORTS]
     out = parts[0]
     for part in parts[1:]:

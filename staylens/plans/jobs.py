@@ -40,7 +40,8 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 
 def _opened(spark: SparkSession, root: str) -> DataFrame:
     """The fact rows the dashboard shows when it opens."""
-    return filters.default_filter(_wh(spark, root).fact())
+    wh = _wh(spark, root)
+    return filters.apply_filter(wh.fact(), filters.opening_state(reports.offered_bounds(wh.options()).first()))
 
 
 # -- bronze ------------------------------------------------------------------
@@ -244,15 +245,15 @@ def listing_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def room_type_options(spark: SparkSession, root: str) -> DataFrame:
-    return reports.room_type_options(_wh(spark, root).fact())
+    return reports.offered_room_types(_wh(spark, root).options())
 
 
 def host_options(spark: SparkSession, root: str) -> DataFrame:
-    return reports.host_options(_wh(spark, root).fact())
+    return reports.offered_hosts(_wh(spark, root).options())
 
 
 def filter_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return reports.filter_bounds(_wh(spark, root).fact())
+    return reports.offered_bounds(_wh(spark, root).options())
 
 
 def default_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -443,7 +444,8 @@ def stored_full_moon_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Options, the KPI row and six reports for the opening filter state."""
-    return _dashboard_refresh(_wh(spark, root).fact())
+    wh = _wh(spark, root)
+    return _dashboard_refresh(wh.fact(), wh.options())
 
 
 # -- incremental loads ---------------------------------------------------------------------------

@@ -35,6 +35,7 @@ from staylens.operators.cleaning import (
 )
 from staylens.operators.enrichment import enrich_reviews, flag_calendar_days
 from staylens.operators.metrics import full_moon_impact, host_metrics, host_portfolio, listing_sentiment, review_trends
+from staylens.operators.reports import filter_options
 from staylens.operators.summaries import monthly_sketches
 from staylens.session import WAREHOUSE_CONF, shared_dir
 from staylens.sources.raw import read_source, source_path
@@ -82,6 +83,7 @@ MODELS: tuple[Model, ...] = (
         enrich_reviews,
         sort_within=("review_date",),
     ),
+    Model("gold_filter_options", ("gold_reviews_enriched",), filter_options),
     Model("gold_host_metrics", ("gold_hosts_analytics", "gold_reviews_enriched"), host_metrics),
     Model("gold_review_trends", ("gold_reviews_enriched",), review_trends),
     Model("gold_monthly_sketches", ("gold_reviews_enriched",), monthly_sketches),
@@ -174,6 +176,10 @@ class Warehouse:
         """The stored review fact table."""
         return self.table("gold_reviews_enriched")
 
+    def options(self) -> DataFrame:
+        """What a filter on the fact table offers, stored once per state of the table."""
+        return self.table("gold_filter_options")
+
     def rebuild(self, names: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:
         """Rebuild ``names`` in dependency order; one row per table with its row count.
 

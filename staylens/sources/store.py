@@ -147,8 +147,8 @@ class TableStore:
             self.publish(df.limit(0), name)
             snap = self.current_snapshot(name)
         if key is not None:
-            suffix = f"-{key}"
-            if any(s.endswith(suffix) for s in self._segments(name, snap)):
+            same = [d for d in self._list_dirs(name, snap) if d.endswith(f"-{key}")]
+            if any(self._committed(name, snap, d) for d in same):
                 return False
         tag = key if key is not None else uuid.uuid4().hex[:8]
         seg = f"{SEGMENT_PREFIX}{_stamp()}-{uuid.uuid4().hex[:6]}-{tag}"

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.operators import cleaning, sentiment_model
+from staylens.operators import cleaning, reports, sentiment_model
 from staylens.plans import jobs
 from staylens.plans.dashboard import FILTERED_REPORTS, OPTION_REPORTS
 from staylens.plans.warehouse import WAREHOUSE_TABLES, Warehouse
@@ -74,6 +74,22 @@ def test_dashboard_refresh_returns_every_report(spark, odd_dir):
     assert kpis[0] == jobs.kpis(spark, odd_dir).first().asDict()
 
 
+def test_options_are_read_from_their_own_table(spark, odd_dir):
+    wh = Warehouse(spark, odd_dir)
+    stored = wh.options()
+    for offered, scanned in (
+        (reports.offered_room_types(stored), reports.room_type_options(wh.fact())),
+        (reports.offered_hosts(stored), wh.fact().where("host_name is not null").groupBy("host_name").count().orderBy(F.desc("count"), "host_name").select("host_name")),
+        (reports.offered_bounds(stored), wh.fact().selectExpr("min(price_usd)", "max(price_usd)", "min(review_date)", "max(review_date)")),
+    ):
+        assert offered.collect() == scanned.collect() != []
+    files = lambda df: {f.split("/gold_")[1].split("/")[0] for f in df.inputFiles()}
+    assert files(jobs.host_options(spark, odd_dir)) == {"filter_options"}
+    plan = jobs.dashboard_refresh(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == len(OPTION_REPORTS + FILTERED_REPORTS)
+    assert plan.count("Relation [room_type") == len(OPTION_REPORTS)
+
+
 def test_sentiment_classifier_beats_the_majority_label(spark, data_root, tmp_path):
     import os
 
