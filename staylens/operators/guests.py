@@ -11,7 +11,7 @@ from staylens.operators.histories import clean_guest_reviews, is_positive
 from staylens.operators.joins import hot_keys, salted_join, sized_join
 from staylens.session import shared_dir
 
-# Listings of one account that a task pairs with all its others. An account with more is spread over several tasks.
+# Listings of one account that are paired with each other. Accounts with more only add to pairs that another account makes too.
 LISTINGS_PER_TASK = 2_000
 # Accounts that two listings must share.
 COMMON_GUESTS = 2
@@ -35,22 +35,23 @@ def also_reviewed_listings(guest_reviews: DataFrame) -> DataFrame:
 
     Listings with a single guest can't share two and are left out before
     accounts are joined with themselves. Every other listing of every account
-    takes part; very active accounts are split over several tasks.
+    takes part. Most pairs of a very active account are shared with nobody, so
+    they are never made: each listing carries its very active guests, and these
+    are counted where another account makes the pair.
     """
-    visits = clean_guest_reviews(guest_reviews).select("reviewer_id", "listing_id").distinct()
+    shared_dir(guest_reviews.sparkSession)
+    visits = clean_guest_reviews(guest_reviews).select("reviewer_id", "listing_id").distinct().checkpoint()
     accounts = visits.agg(F.count_distinct("reviewer_id")).scalar()
     guests = visits.groupBy("listing_id").agg(F.count(F.lit(1)).alias("guests"))
     popular = guests.where(F.col("guests") >= COMMON_GUESTS)
     known = sized_join(visits, popular.select(F.col("listing_id").alias("_id")), "listing_id", "_id").where(F.col("_id").isNotNull()).drop("_id")
-    others = known.select(F.col("reviewer_id").alias("_reviewer"), F.col("listing_id").alias("other_listing_id"))
-    pairs = salted_join(known, others, "reviewer_id", "_reviewer", hot_keys(known, "reviewer_id", LISTINGS_PER_TASK))
-    # Each pair is counted once and then turned around.
     common = (
-        pairs.where(F.col("listing_id") < F.col("other_listing_id"))
+        _shared_pairs(known)
         .groupBy("listing_id", "other_listing_id")
-        .agg(F.count(F.lit(1)).alias("common_guests"))
+        .agg((F.sum("_n") + F.max("_shared")).alias("common_guests"))
         .where(F.col("common_guests") >= COMMON_GUESTS)
     )
+    # Each pair is counted once and then turned around.
     sizes = lambda key, n: popular.select(F.col("listing_id").alias(key), F.col("guests").alias(n))
     counted = common.join(sizes("listing_id", "_a"), "listing_id").join(sizes("other_listing_id", "_b"), "other_listing_id")
     row = lambda one, other, own, its: F.struct(
@@ -64,6 +65,40 @@ def also_reviewed_listings(guest_reviews: DataFrame) -> DataFrame:
     )
 
 
+def _shared_pairs(known: DataFrame) -> DataFrame:
+    """Pairs of listings, once for each account that reviewed both (``_n`` is 1).
+
+    ``_shared`` is the number of very active accounts that did, too. These make
+    no rows of their own, except one (``_n`` is 0) where two of them meet.
+    """
+    active = hot_keys(known, "reviewer_id", LISTINGS_PER_TASK).select("reviewer_id").checkpoint()
+    regulars = known.join(F.broadcast(active), "reviewer_id", "left_semi").groupBy("listing_id").agg(
+        F.sort_array(F.collect_set("reviewer_id")).alias("_regulars")
+    ).checkpoint()
+    seldom = known.join(F.broadcast(active), "reviewer_id", "left_anti")
+    seldom = sized_join(seldom, regulars.withColumnRenamed("listing_id", "_id"), "listing_id", "_id").drop("_id")
+    shared = F.coalesce(F.array_size(F.array_intersect("_regulars", "_others")), F.lit(0)).alias("_shared")
+    other = lambda df, key: df.select(F.col(key).alias("_key"), F.col("listing_id").alias("other_listing_id"), F.col("_regulars").alias("_others"))
+    made = seldom.join(other(seldom, "reviewer_id"), (F.col("reviewer_id") == F.col("_key")) & (F.col("listing_id") < F.col("other_listing_id")))
+    return (
+        made.select("listing_id", "other_listing_id", F.lit(1).alias("_n"), shared)
+        .unionByName(_pairs_of_regulars(regulars, other).select("listing_id", "other_listing_id", F.lit(0).alias("_n"), shared))
+    )
+
+
+def _pairs_of_regulars(regulars: DataFrame, other: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Each pair of listings that share at least two very active guests, once.
+
+    Listings meet under every two of their very active guests; a pair is kept
+    under the first two that it shares.
+    """
+    twos = F.flatten(F.transform("_regulars", lambda a: F.transform(F.filter("_regulars", lambda b: a < b), lambda b: F.array(a, b))))
+    met = regulars.where(F.size("_regulars") >= COMMON_GUESTS).withColumn("_two", F.explode(twos))
+    pairs = salted_join(met, other(met, "_two"), "_two", "_key", hot_keys(met, "_two", LISTINGS_PER_TASK))
+    first = F.slice(F.array_intersect("_regulars", "_others"), 1, COMMON_GUESTS) == F.col("_two")
+    return pairs.where((F.col("listing_id") < F.col("other_listing_id")) & first)
+
+
 def _through_accounts(counts: DataFrame, values: DataFrame) -> DataFrame:
     """Per item, the sum over its reviews of ``v``, a value of the account that wrote them."""
     return counts.join(values, "account").groupBy(F.col("item").alias("_id")).agg(F.sum(F.col("n") * F.col("v")).alias("taken"))

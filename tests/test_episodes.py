@@ -156,6 +156,22 @@ def test_listings_that_share_guests(spark, monkeypatch):
     assert rows_of(found.collect()) == rows_of(expected) != []
 
 
+def test_very_active_guests_add_to_pairs_without_making_them(spark, monkeypatch):
+    monkeypatch.setattr(guests, "LISTINGS_PER_TASK", 10)
+    of = {1: range(30), 2: range(20, 40), 3: range(25, 45), 4: (0, 1, 44), 5: (0, 1, 26, 27), 6: (100, 101)}
+    visits = [(account, k) for account, listings in of.items() for k in listings]
+    raw = [(account, k, "2020-01-01", "Ann", "positive") for account, k in visits]
+    expected = [
+        (a, b, n) for a in range(102) for b in range(102)
+        if a != b and (n := sum(a in listings and b in listings for listings in of.values())) >= 2
+    ]
+    found = guests.also_reviewed_listings(spark.createDataFrame(raw, RAW_SCHEMAS["guest_reviews"]))
+    assert rows_of(found.select("listing_id", "other_listing_id", "common_guests").collect()) == rows_of(expected)
+    # The 435 pairs of a single very active account would only be dropped again.
+    lone = spark.createDataFrame([v for v in visits if v[0] in (1, 4)], "reviewer_id long, listing_id long")
+    assert guests._shared_pairs(lone).count() == 3
+
+
 def test_adjusted_scores_equal_a_direct_solution(spark):
     rnd = random.Random(12)
     visits = [(rnd.choice([1, 1, *range(2, 30)]), rnd.randrange(12), rnd.random() < 0.6, i) for i in range(300)]
