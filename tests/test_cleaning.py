@@ -50,6 +50,16 @@ def test_clean_reviews_drops_incomplete_rows_and_exact_copies(spark):
     assert dan.review_day == dt.date(2021, 6, 5)
 
 
+def test_only_rows_with_copies_move_when_copies_are_removed(spark, monkeypatch):
+    rows = spark.range(0, 90, 1, 3).select("id", F.when(F.col("id") % 7 > 0, F.col("id").cast("string")).alias("text"))
+    copies = rows.where("id % 10 = 0")
+    found = cleaning.distinct_rows(rows.unionByName(copies)).withColumn("at", F.spark_partition_id()).collect()
+    assert sorted(r.id for r in found) == list(range(90))
+    assert all(r.at == r.id // 30 for r in found if r.id % 10)
+    monkeypatch.setattr(cleaning, "COPIES_BROADCAST_ROWS", -1)
+    assert sorted(r.id for r in cleaning.distinct_rows(rows.unionByName(copies)).collect()) == list(range(90))
+
+
 def test_reject_raw_reviews_is_the_complement_of_the_required_fields(spark):
     t = dt.datetime(2020, 1, 2, tzinfo=UTC)
     rows = [
