@@ -228,3 +228,14 @@ def test_merge_rows_are_the_same_with_and_without_the_key_prefilter(spark, monke
     without = cleaning.new_review_rows(stored, batch).collect()
     assert sorted(with_prefilter, key=str) == sorted(without, key=str)
     assert sorted((r.listing_id, r.sentiment) for r in with_prefilter) == [(1, "negative"), (3, "positive")]
+
+
+def test_a_merge_broadcasts_the_fewer_of_new_and_stored_rows(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: sent.append(df.count()) or broadcast(df))
+    t = dt.datetime(2024, 2, 1, tzinfo=UTC)
+    batch = raw_reviews(spark, [(i, "2020-01-01", "Anna", "Great stay", "positive", t) for i in range(40)])
+    for held in (1, 39):
+        stored = cleaning.clean_reviews(batch.where(F.col("listing_id") < held))
+        assert sorted(r.listing_id for r in cleaning.new_review_rows(stored, batch).collect()) == list(range(held, 40))
+    assert max(sent) == 1
