@@ -29,6 +29,8 @@ from staylens.sources.store import TableStore
 
 CHANGES = "review_changes"
 MERGED = "merged_changes"
+# Largest listing or host table broadcast to a batch; with a larger one the batch's rows are shuffled, which are few.
+BATCH_BROADCAST_ROWS = 200_000
 COUNTS = ("total_reviews", "positive_reviews", "negative_reviews", "neutral_reviews")
 
 
@@ -59,7 +61,7 @@ def finish_merge(store: TableStore) -> None:
     new = store.read(CHANGES)
     if not new.isEmpty():
         flagged = flag_calendar_days(new, store.read("stg_full_moon_dates"))
-        fact = enrich_reviews(flagged, store.read("stg_listings"), store.read("stg_hosts"))
+        fact = enrich_reviews(flagged, store.read("stg_listings"), store.read("stg_hosts"), BATCH_BROADCAST_ROWS)
         store.append(new, "stg_reviews", key=batch)
         store.append(flagged, "stg_reviews_full_moon", key=batch)
         store.append(fact.sortWithinPartitions("review_date"), "gold_reviews_enriched", key=batch)

@@ -94,6 +94,19 @@ def test_merged_tables_equal_a_rebuild_even_after_stops(spark, rebuilt, tmp_path
     assert {tuple(r)[:3] for r in refresh.changed_listings(before, after).collect()} == grown and grown
 
 
+def test_a_merge_does_not_broadcast_a_large_listing_table(spark, rebuilt, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "store"))
+    first, later = batches(rebuilt.raw("reviews"), 2)
+    refresh.store_tables(store, lambda name: first if name == "reviews" else rebuilt.raw(name))
+    sent, broadcast = set(), F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: sent.update(df.columns) or broadcast(df))
+    monkeypatch.setattr(refresh, "BATCH_BROADCAST_ROWS", 10)
+    refresh.merge_reviews(store, later)
+    assert sent and "listing_name" not in sent
+    fact = "gold_reviews_enriched"
+    assert rows_of(store.read(fact).collect()) == rows_of(rebuilt.store.read(fact).collect())
+
+
 def test_sketches_count_periods_without_double_counting(spark):
     rnd = random.Random(2)
     rows = [
