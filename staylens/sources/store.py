@@ -31,6 +31,8 @@ SNAPSHOT_PREFIX = "snap-"
 SEGMENT_PREFIX = "seg-"
 COMMIT_MARKER = "_SUCCESS"
 UNSIGNED = "unsigned"
+# Review comments and their hexadecimal keys take far less room than with Parquet's default codec.
+CODEC = "zstd"
 
 
 class TableNotBuiltError(LookupError):
@@ -129,7 +131,7 @@ class TableStore:
         snap = f"{SNAPSHOT_PREFIX}{_stamp()}-{uuid.uuid4().hex[:8]}-{signature}"
         seg = f"{SEGMENT_PREFIX}0000000000000-base"
         path = f"{self.location(name)}/{snap}/{seg}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", CODEC)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -152,7 +154,7 @@ class TableStore:
                 return False
         tag = key if key is not None else uuid.uuid4().hex[:8]
         seg = f"{SEGMENT_PREFIX}{_stamp()}-{uuid.uuid4().hex[:6]}-{tag}"
-        df.write.mode("errorifexists").parquet(f"{self.location(name)}/{snap}/{seg}")
+        df.write.mode("errorifexists").option("compression", CODEC).parquet(f"{self.location(name)}/{snap}/{seg}")
         return True
 
 

@@ -32,6 +32,18 @@ def test_publish_replaces_and_keyed_append_is_idempotent(spark, tmp_path):
     assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 10, 11]
 
 
+def test_stored_keys_take_little_room(spark, tmp_path):
+    keys = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("review_id"))
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.publish(keys, "published")
+    store.append(keys, "appended")
+    size = lambda name: sum(f.stat().st_size for f in (tmp_path / "store" / name).rglob("*.parquet"))
+    for name in ("published", "appended"):
+        assert store.read(name).count() == 20_000
+        # A key holds 32 bytes of information in 64 characters.
+        assert size(name) < 20_000 * 48
+
+
 def test_unfinished_write_stays_invisible(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     store.publish(spark.range(2), "t")
